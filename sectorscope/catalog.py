@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from sectorscope.functions.signals import change_direction, is_overheated, signal_status
 from sectorscope.functions.text import fixed_decimals, signed_change_text
+from sectorscope.operators import fetch as fet
+from sectorscope.operators import history as hist
+from sectorscope.operators import quality as qual
 from sectorscope.operators import report as rep
 from sectorscope.operators.bars import (
     attach_codes,
@@ -416,3 +419,90 @@ def sector_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the report job into a fresh run folder and return the written signal panel."""
     run = run_sector_report(spark, lines(spark, folder), run_folder(spark, "sector_report"))
     return spark.read.parquet(run.table("signal_panel")).drop("pos")
+
+
+# ---------------------------------------------------------------- history and sectors
+
+
+def signal_history(spark: SparkSession, folder: str) -> DataFrame:
+    return hist.signal_history(deduped(spark, folder))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return hist.status_transitions(hist.signal_history(deduped(spark, folder)))
+
+
+def overheated_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return hist.overheated_streaks(hist.signal_history(deduped(spark, folder)))
+
+
+def sector_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    return hist.sector_breadth(hist.signal_history(deduped(spark, folder)))
+
+
+def sector_mean_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    return hist.sector_mean_indicators(snapshot(spark, folder), instruments(spark, folder))
+
+
+def sector_change_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    cur = current_bars(bars(spark, folder))
+    rets = technical_indicators(cur, key="ticker").select("ticker", "trade_date", "change_pct")
+    coded = attach_codes(rets, instruments(spark, folder), "inner").filter(F.col("sector_code").isNotNull())
+    sec = sectors(spark, folder)
+    coded = coded.join(F.broadcast(sec.select("sector_code")), "sector_code", "inner")
+    return hist.sector_change_correlation(coded, [])
+
+
+def rsi_quantiles_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    return hist.rsi_quantiles_by_date(deduped(spark, folder))
+
+
+# ---------------------------------------------------------------- data quality and fetch log
+
+
+def bars_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.bars_quality_report(bars(spark, folder))
+
+
+def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.bar_gaps(bars(spark, folder))
+
+
+def late_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.late_bars(bars(spark, folder))
+
+
+def invalid_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.invalid_bars(bars(spark, folder))
+
+
+def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.bar_revisions(bars(spark, folder))
+
+
+def orphan_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.orphan_bars(bars(spark, folder), instruments(spark, folder))
+
+
+def stale_series(spark: SparkSession, folder: str) -> DataFrame:
+    b = bars(spark, folder)
+    return qual.stale_series(b, instruments(spark, folder), max_trade_date(b))
+
+
+def restated_series(
+    spark: SparkSession, folder: str, since: dt.datetime = dt.datetime(2026, 12, 23, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    b = bars(spark, folder)
+    return qual.restated_series(b, instruments(spark, folder), since, max_trade_date(b))
+
+
+def approx_distinct_tickers_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    return qual.approx_distinct_tickers_by_date(bars(spark, folder))
+
+
+def fetch_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return fet.fetch_status_summary(attempts(spark, folder))
+
+
+def fetch_restart_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return fet.fetch_restart_plan(attempts(spark, folder), instruments(spark, folder))

@@ -506,3 +506,107 @@ def fetch_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_restart_plan(spark: SparkSession, folder: str) -> DataFrame:
     return fet.fetch_restart_plan(attempts(spark, folder), instruments(spark, folder))
+
+
+# ---------------------------------------------------------------- landing, merges and incremental jobs
+
+DEFAULT_CUTOFF = dt.datetime(2026, 12, 23, tzinfo=dt.timezone.utc)
+
+
+def bars_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine invalid rows and publish the curated current bars; returns the curated table."""
+    from sectorscope.plans.ingest import run_bars_ingest
+
+    path = run_bars_ingest(spark, bars(spark, folder), run_folder(spark, "bars_ingest"))
+    return spark.read.parquet(path)
+
+
+def bars_history_upsert(spark: SparkSession, folder: str, watermark: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Build the history from rows fetched before the watermark, then upsert the rows after it."""
+    from sectorscope.plans.ingest import bar_history_store, upsert_bars
+
+    b = bars(spark, folder)
+    store = bar_history_store(spark, run_folder(spark, "bar_history"))
+    before = F.col("fetched_at") < F.lit(watermark)
+    upsert_bars(store, b.filter(before), "initial")
+    upsert_bars(store, b.filter(~before), f"from-{watermark.isoformat()}", watermark.isoformat())
+    return store.read().drop("_month")
+
+
+def snapshot_history_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the archive's runs, in run order, into the deduplicated snapshot history."""
+    from sectorscope.plans.ingest import HISTORY_COLUMNS, merge_all_runs, snapshot_history_store
+
+    store = snapshot_history_store(spark, run_folder(spark, "snapshot_history"))
+    merge_all_runs(store, lines(spark, folder))
+    return store.read().select(*HISTORY_COLUMNS)
+
+
+def incremental_indicators(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Store indicators of rows fetched before the cutoff, then update with the later rows."""
+    from sectorscope.plans.resume import build_indicator_table, indicator_store, update_indicator_table
+
+    b = bars(spark, folder)
+    store = indicator_store(spark, run_folder(spark, "indicators"))
+    build_indicator_table(store, b.filter(F.col("fetched_at") < F.lit(cutoff)), "initial")
+    update_indicator_table(store, b, b.filter(F.col("fetched_at") >= F.lit(cutoff)), f"from-{cutoff.isoformat()}")
+    return store.read().select("ticker", "trade_date", "close", "rsi", "pct_b", "dev_25", "volume_ratio", "change_pct")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_table(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """A landed table read as a file stream.
+
+    A file stream source takes a folder or a glob; the last character of the
+    table path is written as a one-character class, which makes it a glob that
+    matches the table whether it is one file or a folder of files.
+    """
+    path = table_path(folder, table)
+    glob = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(glob)
+
+
+def bars_stream_latest(spark: SparkSession, folder: str) -> DataFrame:
+    from sectorscope.sources.bars import BAR_SCHEMA
+    from sectorscope.streaming.bars import read_current, run_bars_latest
+
+    log = run_bars_latest(spark, stream_table(spark, folder, "daily_bars", BAR_SCHEMA), run_folder(spark, "bars_stream"))
+    return read_current(spark, log).select("ticker", "trade_date", "close", "volume", "fetched_at")
+
+
+def market_daily_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from sectorscope.sources.bars import BAR_SCHEMA
+    from sectorscope.streaming.bars import run_market_totals
+
+    return run_market_totals(spark, stream_table(spark, folder, "daily_bars", BAR_SCHEMA), run_folder(spark, "totals_stream"))
+
+
+def bars_stream_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    from sectorscope.sources.bars import BAR_SCHEMA
+    from sectorscope.streaming.bars import run_snapshot_refresh
+
+    return run_snapshot_refresh(
+        spark,
+        stream_table(spark, folder, "daily_bars", BAR_SCHEMA),
+        instruments(spark, folder),
+        sectors(spark, folder),
+        run_folder(spark, "snapshot_stream"),
+    )
+
+
+def snapshot_stream_panel(spark: SparkSession, folder: str) -> DataFrame:
+    from sectorscope.sources.snapshot_json import LINE_SCHEMA
+    from sectorscope.streaming.snapshot import run_snapshot_panel
+
+    return run_snapshot_panel(spark, stream_table(spark, folder, "snapshot_lines", LINE_SCHEMA), run_folder(spark, "panel_stream"))
+
+
+def fetch_stream_status(spark: SparkSession, folder: str) -> DataFrame:
+    from sectorscope.sources.fetch_log import FETCH_ATTEMPT_SCHEMA
+    from sectorscope.streaming.fetch import run_fetch_status
+
+    return run_fetch_status(
+        spark, stream_table(spark, folder, "fetch_attempts", FETCH_ATTEMPT_SCHEMA), run_folder(spark, "fetch_stream")
+    )

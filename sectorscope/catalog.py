@@ -610,3 +610,18 @@ def fetch_stream_status(spark: SparkSession, folder: str) -> DataFrame:
     return run_fetch_status(
         spark, stream_table(spark, folder, "fetch_attempts", FETCH_ATTEMPT_SCHEMA), run_folder(spark, "fetch_stream")
     )
+
+
+# ---------------------------------------------------------------- backfills
+
+
+def panel_replay(spark: SparkSession, folder: str) -> DataFrame:
+    from sectorscope.operators.replay import panel_replay as replay
+
+    return replay(bars(spark, folder), instruments(spark, folder), sectors(spark, folder))
+
+
+def top_k_history(spark: SparkSession, folder: str) -> DataFrame:
+    from sectorscope.operators.replay import top_k_history as history
+
+    return history(deduped(spark, folder))

@@ -625,3 +625,18 @@ def top_k_history(spark: SparkSession, folder: str) -> DataFrame:
     from sectorscope.operators.replay import top_k_history as history
 
     return history(deduped(spark, folder))
+
+
+# ---------------------------------------------------------------- models
+
+
+def next_day_direction_model(spark: SparkSession, folder: str) -> DataFrame:
+    from sectorscope.operators.models import next_day_direction
+
+    return next_day_direction(snapshot(spark, folder))
+
+
+def status_persistence_model(spark: SparkSession, folder: str) -> DataFrame:
+    from sectorscope.operators.models import status_persistence
+
+    return status_persistence(hist.signal_history(deduped(spark, folder)))

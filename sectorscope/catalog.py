@@ -640,3 +640,9 @@ def status_persistence_model(spark: SparkSession, folder: str) -> DataFrame:
     from sectorscope.operators.models import status_persistence
 
     return status_persistence(hist.signal_history(deduped(spark, folder)))
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Records the latest run added or changed relative to the previous run."""
+    raw = lines(spark, folder)
+    return rep.snapshot_diff(snapshot_records(raw), raw.agg(F.max("run_id")).first()[0])

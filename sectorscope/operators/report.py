@@ -207,3 +207,37 @@ def pivot_prices(dedup: DataFrame, axis: list[dt.date]) -> DataFrame:
     on_axis = dedup.filter(F.col("trade_date").isin(*axis)) if axis else dedup.limit(0)
     names = sorted(r["sector"] for r in on_axis.select("sector").distinct().collect() if r["sector"] is not None)
     return on_axis.groupBy("trade_date").pivot("sector", names).agg(F.avg("price")).orderBy("trade_date")
+
+
+DIFF_FIELDS = ("price", "change_pct", "dev_5", "dev_25", "dev_75", "rsi", "pct_b", "volume_ratio")
+
+
+def snapshot_diff(records: DataFrame, latest_run: int | None = None) -> DataFrame:
+    """What the latest run changed in the deduplicated snapshot: added, removed or changed records.
+
+    Old is the dedup of lines from runs before the latest run (by default the
+    greatest run_id of the records), new the dedup of all lines.  Only keys with a line in the latest run can differ, so both
+    dedups are restricted to those keys (a semi join) before they run.
+    Values compare NULL-safely; stamps and line ids alone do not count.
+    """
+    spark = records.sparkSession
+    latest = latest_run if latest_run is not None else records.agg(F.max("run_id")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], "code string, trade_date date, change string")
+    keys = records.filter(F.col("run_id") == F.lit(latest)).select("code", "trade_date").distinct()
+    touched = records.join(keys, ["code", "trade_date"], "left_semi")
+    new = dedup_latest(touched).select("code", "trade_date", *DIFF_FIELDS)
+    old = dedup_latest(touched.filter(F.col("run_id") < F.lit(latest))).select("code", "trade_date", *DIFF_FIELDS)
+    same = None
+    for c in DIFF_FIELDS:
+        term = F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
+        same = term if same is None else (same & term)
+    change = (
+        F.when(F.col("_in_old").isNull(), F.lit("added"))
+        .when(F.col("_in_new").isNull(), F.lit("removed"))
+        .when(~same, F.lit("changed"))
+    )
+    marked = new.withColumn("_in_new", F.lit(True)).alias("n").join(
+        old.withColumn("_in_old", F.lit(True)).alias("o"), ["code", "trade_date"], "full_outer"
+    )
+    return marked.select("code", "trade_date", change.alias("change")).filter(F.col("change").isNotNull())

@@ -15,7 +15,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.operators.indicators import INDICATOR_COLUMNS, technical_indicators
@@ -94,10 +94,9 @@ def run_daily_snapshot(
     try:
         kept = tail_per_series(rows.filter("_complete"), "code", n)
         snap = snapshot_projection(kept, stamp if stamp is not None else "1970-01-01 00:00:00")
-        obs = Observation("snapshot_rows")
-        write_snapshot_json(snap.observe(obs, F.count(F.lit(1)).alias("rows")), snapshot_path)
-        count = int(obs.get.get("rows", 0) or 0)
+        write_snapshot_json(snap, snapshot_path)
         written = read_snapshot_json(spark, snapshot_path)
+        count = written.count()
         skipped = skipped_from_rows(rows, univ, written.select("code").distinct())
         skipped.write.mode("overwrite").parquet(skipped_path)
     finally:

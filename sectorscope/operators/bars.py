@@ -13,11 +13,13 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sectorscope.functions.numeric import nan_to_null
 from sectorscope.sources.bars import DOUBLE_COLUMNS, PRICE_COLUMNS
 
 BAR_KEY = ("ticker", "trade_date")
+_FIXED_WIDTH = (T.DoubleType, T.LongType, T.IntegerType, T.DateType, T.TimestampType, T.BooleanType, T.FloatType)
 
 
 def latest_versions(
@@ -29,11 +31,21 @@ def latest_versions(
     ``order`` values landed for the key.
     """
     others = [c for c in raw.columns if c not in keys and c != order]
-    aggs = [F.max(F.struct(order, *others)).alias("_v")]
+    fixed = all(isinstance(raw.schema[c].dataType, _FIXED_WIDTH) for c in others)
+    if fixed:
+        # One max_by per column keeps every aggregation buffer fixed-width, so
+        # Spark plans a hash aggregate; copies share fetched_at, so any tie is
+        # between identical rows.
+        aggs = [F.max(order).alias(order)] + [F.max_by(c, order).alias(c) for c in others]
+        cols = [order, *others]
+    else:
+        aggs = [F.max(F.struct(order, *others)).alias("_v")]
+        cols = [f"_v.{c}" for c in (order, *others)]
     if count_versions:
         aggs.append(F.count_distinct(order).alias("n_versions"))
     extra = ["n_versions"] if count_versions else []
-    return raw.groupBy(*keys).agg(*aggs).select(*keys, "_v.*", *extra)
+    out = raw.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, *[F.col(c) for c in cols], *extra).select(*keys, *[c for c in raw.columns if c not in keys], *extra)
 
 
 def nan_prices_to_null(bars: DataFrame, columns: tuple[str, ...] = PRICE_COLUMNS) -> DataFrame:

@@ -37,7 +37,7 @@ from sectorscope.operators.snapshot import (
 )
 from sectorscope.plans.daily_snapshot import run_daily_snapshot, skipped_from_rows, complete_flag
 from sectorscope.plans.sector_report import run_sector_report
-from sectorscope.session import run_folder, table_path
+from sectorscope.session import checkpoint_root, run_folder, table_path
 from sectorscope.sources import (
     read_bars,
     read_fetch_attempts,
@@ -263,7 +263,10 @@ def snapshot_row_count(spark: SparkSession, folder: str) -> DataFrame:
 def todays_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Status of each code on its newest snapshot day, straight from landed bars."""
     snap = snapshot(spark, folder)
-    latest = rep.latest_per_series(snap)
+    checkpoint_root(spark)
+    # One row per code: written once to the checkpoint folder, so the report
+    # date and the rows come from the same single computation of the snapshot.
+    latest = rep.latest_per_series(snap).checkpoint(eager=True)
     rdate = rep.report_date(latest)
     return latest.select(
         "code",

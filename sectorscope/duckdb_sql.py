@@ -600,3 +600,28 @@ SELECT trade_date, CAST(count(DISTINCT ticker) AS BIGINT) AS n_tickers_est FROM
 INCREMENTAL_INDICATORS_SQL = _indicator_projection(
     "ticker, trade_date, close, rsi, pct_b, dev_25, volume_ratio, change_pct"
 )
+
+SECTOR_CHANGE_CORRELATION_SQL = f"""
+WITH {CURRENT_BARS},
+rets AS (
+  SELECT s.sector_code, c.trade_date,
+         (c.close / lag(c.close) OVER (PARTITION BY c.ticker ORDER BY c.trade_date) - 1) * 100 AS change_pct
+  FROM cur c
+  JOIN (SELECT ticker, min(code) AS code, arg_min(sector_code, code) AS sector_code FROM instruments GROUP BY ticker) i
+    ON c.ticker = i.ticker
+  JOIN sectors s ON i.sector_code = s.sector_code
+),
+daily AS (SELECT sector_code, trade_date, avg(change_pct) AS ret FROM rets GROUP BY sector_code, trade_date
+          HAVING avg(change_pct) IS NOT NULL),
+pairs AS (
+  SELECT a.sector_code AS sector_a, b.sector_code AS sector_b, a.ret AS x, b.ret AS y
+  FROM daily a JOIN daily b ON a.trade_date = b.trade_date AND a.sector_code < b.sector_code
+),
+present AS (SELECT DISTINCT sector_code FROM daily)
+SELECT p1.sector_code AS sector_a, p2.sector_code AS sector_b, CAST(coalesce(st.n, 0) AS BIGINT) AS n_days,
+       CASE WHEN st.n >= 2 AND st.vx > 0 AND st.vy > 0 THEN st.r END AS corr
+FROM present p1 JOIN present p2 ON p1.sector_code < p2.sector_code
+LEFT JOIN (SELECT sector_a, sector_b, count(*) AS n, corr(x, y) AS r, var_samp(x) AS vx, var_samp(y) AS vy
+           FROM pairs GROUP BY sector_a, sector_b) st
+  ON st.sector_a = p1.sector_code AND st.sector_b = p2.sector_code
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.functions.numeric import nan_to_null
+from sectorscope.session import checkpoint_root
 from sectorscope.functions.signals import OVERHEATED, UNDERVALUED, NORMAL, change_direction, signal_status
 
 
@@ -95,7 +96,10 @@ def sector_change_correlation(returns: DataFrame, sector_codes: list[str]) -> Da
     over the days; no pair of rows is ever materialised.
     """
     spark = returns.sparkSession
-    daily = returns.groupBy("sector_code", "trade_date").agg(F.avg("change_pct").alias("ret"))
+    checkpoint_root(spark)
+    # Sector x day returns: a small table, written once so that the sector
+    # list and the pivot below read it instead of recomputing the returns.
+    daily = returns.groupBy("sector_code", "trade_date").agg(F.avg("change_pct").alias("ret")).checkpoint(eager=True)
     present = sorted(
         r["sector_code"] for r in daily.filter(F.col("ret").isNotNull()).select("sector_code").distinct().collect()
     )
@@ -103,18 +107,21 @@ def sector_change_correlation(returns: DataFrame, sector_codes: list[str]) -> Da
     if len(present) < 2:
         return spark.createDataFrame([], "sector_a string, sector_b string, n_days bigint, corr double")
     wide = daily.groupBy("trade_date").pivot("sector_code", present).agg(F.first("ret", ignorenulls=True))
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(present) for b in present[i + 1 :]]
+    cols, aggs = [], []
     for i, (a, b) in enumerate(pairs):
-        ca, cb = F.col(f"`{a}`"), F.col(f"`{b}`")
-        both = ca.isNotNull() & cb.isNotNull()
+        both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
+        cols += [F.when(both, F.col(f"`{a}`")).alias(f"x{i}"), F.when(both, F.col(f"`{b}`")).alias(f"y{i}")]
         aggs += [
-            F.count_if(both).alias(f"n{i}"),
-            F.corr(ca, cb).alias(f"c{i}"),
-            F.var_samp(F.when(both, ca)).alias(f"va{i}"),
-            F.var_samp(F.when(both, cb)).alias(f"vb{i}"),
+            F.count(f"x{i}").alias(f"n{i}"),
+            F.covar_samp(f"x{i}", f"y{i}").alias(f"cv{i}"),
+            F.stddev_samp(f"x{i}").alias(f"sa{i}"),
+            F.stddev_samp(f"y{i}").alias(f"sb{i}"),
         ]
+    wide = wide.select(*cols)
     stats = wide.agg(*aggs)
+    # Pearson r over the shared days only; a zero standard deviation on either
+    # side leaves it undefined (NULL) rather than failing the division.
     rows = F.array(
         *[
             F.struct(
@@ -122,7 +129,8 @@ def sector_change_correlation(returns: DataFrame, sector_codes: list[str]) -> Da
                 F.lit(b).alias("sector_b"),
                 F.col(f"n{i}").cast("bigint").alias("n_days"),
                 F.when(
-                    (F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0), nan_to_null(F.col(f"c{i}"))
+                    (F.col(f"n{i}") >= 2) & (F.col(f"sa{i}") > 0) & (F.col(f"sb{i}") > 0),
+                    F.try_divide(F.col(f"cv{i}"), F.col(f"sa{i}") * F.col(f"sb{i}")),
                 ).alias("corr"),
             )
             for i, (a, b) in enumerate(pairs)

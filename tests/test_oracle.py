@@ -61,6 +61,7 @@ CHECKED = [
     ("bars_stream_snapshot", C.bars_stream_snapshot, S.SNAPSHOT_SQL),
     ("snapshot_stream_panel", C.snapshot_stream_panel, S.SECTOR_REPORT_JOB_SQL),
     ("fetch_stream_status", C.fetch_stream_status, S.FETCH_STREAM_STATUS_SQL),
+    ("sector_change_correlation", C.sector_change_correlation, S.SECTOR_CHANGE_CORRELATION_SQL),
 ]
 
 

@@ -65,3 +65,17 @@ def test_status_persistence_counts_are_consistent(spark, small):
         assert r.status in ("overheated", "undervalued")
         assert 0 <= r.n_persisted <= r.n_events
         assert 0.0 <= r.p_persist <= 1.0 and 0.0 <= r.p_code <= 1.0
+
+
+def test_sector_correlation_edge_cases(spark):
+    from sectorscope.operators.history import sector_change_correlation
+
+    # A constant sector, a moving one and one seen on a single day.
+    r = spark.createDataFrame(
+        [("A", "d1", 1.0), ("A", "d2", 1.0), ("A", "d3", 1.0), ("B", "d1", 1.0), ("B", "d2", 2.0), ("B", "d3", 4.0),
+         ("C", "d3", 5.0), ("D", "d1", 2.0), ("D", "d2", 4.0), ("D", "d3", 8.0)],
+        "sector_code string, trade_date string, change_pct double",
+    )
+    got = {(x.sector_a, x.sector_b): (x.n_days, x.corr) for x in sector_change_correlation(r, []).collect()}
+    assert got[("A", "B")] == (3, None) and got[("A", "C")] == (1, None)
+    assert got[("B", "D")][0] == 3 and abs(got[("B", "D")][1] - 1.0) < 1e-12

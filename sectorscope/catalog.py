@@ -23,6 +23,7 @@ from sectorscope.operators import report as rep
 from sectorscope.operators.bars import (
     attach_codes,
     current_bars,
+    latest_versions,
     lookback,
     max_trade_date,
     nan_prices_to_null,
@@ -206,7 +207,7 @@ def snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_sector(spark: SparkSession, folder: str) -> DataFrame:
     """Current bars of universe instruments with code, sector code and sector name."""
-    cur = current_bars(bars(spark, folder))
+    cur = nan_prices_to_null(latest_versions(bars(spark, folder).select("ticker", "trade_date", "close", "fetched_at")))
     coded = attach_codes(cur, instruments(spark, folder), "inner").filter(F.col("sector_code").isNotNull())
     dim = F.broadcast(sectors(spark, folder).select("sector_code", F.col("sector_name").alias("sector")))
     return coded.join(dim, "sector_code", "inner").select("code", "sector_code", "sector", "trade_date", "close")

@@ -171,7 +171,9 @@ FROM kept
 
 ATTACH_SECTOR_SQL = f"""
 WITH {CURRENT_BARS}
-SELECT i.code, s.sector_code, s.sector_name AS sector, c.trade_date, c.close
+SELECT i.code, s.sector_code, s.sector_name AS sector, c.trade_date,
+       (SELECT CASE WHEN CAST(b.close AS VARCHAR) ILIKE '%nan' THEN NULL ELSE b.close END FROM daily_bars b
+        WHERE b.ticker = c.ticker AND b.trade_date = c.trade_date AND b.fetched_at = c.fetched_at LIMIT 1) AS close
 FROM cur c
 JOIN (SELECT ticker, min(code) AS code, arg_min(sector_code, code) AS sector_code FROM instruments GROUP BY ticker) i
   ON c.ticker = i.ticker

@@ -650,3 +650,25 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Records the latest run added or changed relative to the previous run."""
     raw = lines(spark, folder)
     return rep.snapshot_diff(snapshot_records(raw), raw.agg(F.max("run_id")).first()[0])
+
+
+def sector_signal_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sector on the report day: how many member codes are overheated, undervalued or normal.
+
+    The per-sector summary of the signal panel, for universes too large to
+    read code by code.  n_current counts the codes whose newest row is on the
+    report date itself (the others are stale).
+    """
+    sig = todays_signals(spark, folder)
+    codes = instruments(spark, folder).select("code", "sector_code").dropDuplicates(["code"])
+    s = F.col("status")
+    return (
+        sig.join(codes, "code", "inner")
+        .groupBy("sector_code", "sector", "report_date")
+        .agg(
+            F.count_if(s == "overheated").cast("bigint").alias("n_overheated"),
+            F.count_if(s == "undervalued").cast("bigint").alias("n_undervalued"),
+            F.count_if(s == "normal").cast("bigint").alias("n_normal"),
+            F.count_if(F.col("trade_date") == F.col("report_date")).cast("bigint").alias("n_current"),
+        )
+    )

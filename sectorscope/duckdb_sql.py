@@ -627,3 +627,34 @@ LEFT JOIN (SELECT sector_a, sector_b, count(*) AS n, corr(x, y) AS r, var_samp(x
            FROM pairs GROUP BY sector_a, sector_b) st
   ON st.sector_a = p1.sector_code AND st.sector_b = p2.sector_code
 """
+
+
+def _bad_number(name: str) -> str:
+    raw = _field(name)
+    return f"({raw} IS NOT NULL AND TRY_CAST({raw} AS DOUBLE) IS NULL)"
+
+
+SNAPSHOT_FIELD_VALIDATION_SQL = f"""
+WITH {PARSED_LINES},
+checked AS (
+  SELECT p.line_id, p.run_id,
+         CASE WHEN p.problem IS NOT NULL THEN p.problem
+              WHEN (p.trade_date IS NULL)
+                OR ({_field('updated_at')} IS NOT NULL AND p.updated_at IS NULL)
+                OR {' OR '.join(_bad_number(n) for n in ('price', 'change_pct', 'dev_5', 'dev_25', 'dev_75', 'rsi', 'pct_b', 'volume_ratio'))}
+              THEN 'bad_value' END AS reason
+  FROM (SELECT p.*, l.j FROM parsed p JOIN lines l ON p.line_id = l.line_id) p
+)
+SELECT line_id, run_id, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+SECTOR_SIGNAL_COUNTS_SQL = f"""
+WITH sig AS ({TODAYS_SIGNALS_SQL})
+SELECT i.sector_code, s.sector, s.report_date,
+       CAST(count(*) FILTER (WHERE s.status = 'overheated') AS BIGINT) AS n_overheated,
+       CAST(count(*) FILTER (WHERE s.status = 'undervalued') AS BIGINT) AS n_undervalued,
+       CAST(count(*) FILTER (WHERE s.status = 'normal') AS BIGINT) AS n_normal,
+       CAST(count(*) FILTER (WHERE s.trade_date = s.report_date) AS BIGINT) AS n_current
+FROM sig s JOIN instruments i ON s.code = i.code
+GROUP BY i.sector_code, s.sector, s.report_date
+"""

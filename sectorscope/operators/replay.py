@@ -17,6 +17,7 @@ from sectorscope.operators.indicators import technical_indicators
 from sectorscope.operators.report import AXIS_DATES, TOP_K
 from sectorscope.operators.snapshot import LOOKBACK_MONTHS, universe
 from sectorscope.plans.daily_snapshot import complete_flag
+from sectorscope.session import checkpoint_root
 
 WINDOW_ROWS = 75
 
@@ -87,10 +88,14 @@ def top_k_history(dedup: DataFrame, n: int = AXIS_DATES, k: int = TOP_K) -> Data
     record.  Spark keeps only the top ``k`` per day on the map side before
     the final ranking.
     """
+    spark = dedup.sparkSession
+    checkpoint_root(spark)
+    # Both inputs are read several times below; writing them once to the
+    # checkpoint folder keeps the archive from being parsed and deduped again.
     recs = dedup.filter(F.col("trade_date").isNotNull()).select("code", "trade_date", "price", "rsi", "pct_b")
-    days = numbered_days(recs)
+    recs = recs.checkpoint(eager=True)
+    days = numbered_days(recs).checkpoint(eager=True)
     n_days = days.agg(F.max("day_pos")).first()[0]
-    spark = dedup.sparkSession
     if n_days is None:
         return spark.createDataFrame([], "report_date date, rank bigint, code string, index_val double, rsi double")
     bases = (

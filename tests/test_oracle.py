@@ -62,6 +62,8 @@ CHECKED = [
     ("snapshot_stream_panel", C.snapshot_stream_panel, S.SECTOR_REPORT_JOB_SQL),
     ("fetch_stream_status", C.fetch_stream_status, S.FETCH_STREAM_STATUS_SQL),
     ("sector_change_correlation", C.sector_change_correlation, S.SECTOR_CHANGE_CORRELATION_SQL),
+    ("snapshot_field_validation", C.snapshot_field_validation, S.SNAPSHOT_FIELD_VALIDATION_SQL),
+    ("sector_signal_counts", C.sector_signal_counts, S.SECTOR_SIGNAL_COUNTS_SQL),
 ]
 
 
@@ -72,7 +74,8 @@ def test_small_tables(spark, small, name, query, sql):
 
 
 ODD = ["daily_snapshot_job", "technical_indicators", "signal_panel", "performance_index", "overheated_top_k",
-       "bars_quality_report", "bar_gaps", "fetch_status_summary", "snapshot_archive_load", "skipped_series"]
+       "bars_quality_report", "bar_gaps", "fetch_status_summary", "snapshot_archive_load", "skipped_series",
+       "snapshot_field_validation", "attach_sector"]
 
 
 @pytest.mark.parametrize("name,query,sql", [c for c in CHECKED if c[0] in ODD], ids=ODD)

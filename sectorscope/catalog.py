@@ -34,6 +34,7 @@ from sectorscope.operators.snapshot import (
     complete_rows,
     daily_snapshot,
     tail_per_series as tail_rows,
+    universe,
     universe_bars,
 )
 from sectorscope.plans.daily_snapshot import run_daily_snapshot, skipped_from_rows, complete_flag
@@ -236,8 +237,6 @@ def skipped_series(spark: SparkSession, folder: str) -> DataFrame:
     b, ins, sec = bars(spark, folder), instruments(spark, folder), sectors(spark, folder)
     as_of = max_trade_date(b)
     rows = technical_indicators(universe_bars(b, ins, sec, as_of), key="code").withColumn("_complete", complete_flag())
-    from sectorscope.operators.snapshot import universe
-
     has_rows = rows.filter("_complete").select("code").distinct()
     return skipped_from_rows(rows, universe(ins, sec), has_rows)
 

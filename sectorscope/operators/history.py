@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorscope.functions.numeric import nan_to_null
 from sectorscope.session import checkpoint_root
 from sectorscope.functions.signals import OVERHEATED, UNDERVALUED, NORMAL, change_direction, signal_status
 

@@ -93,7 +93,7 @@ def _date_array(dates: list[dt.date]):
     return F.array(*[F.lit(d) for d in dates]).cast(T.ArrayType(T.DateType()))
 
 
-def align_calendar(dedup: DataFrame, axis: list[dt.date], carry: tuple[str, ...] = ()) -> DataFrame:
+def align_calendar(dedup: DataFrame, axis: list[dt.date]) -> DataFrame:
     """Every code that has any record, on every axis date, with its price there or NULL.
 
     The axis is a bounded literal (at most ``n`` dates), so each code expands
@@ -103,8 +103,8 @@ def align_calendar(dedup: DataFrame, axis: list[dt.date], carry: tuple[str, ...]
     if not axis:
         schema = "code string, trade_date date, price double"
         return spark.createDataFrame([], schema)
-    codes = dedup.select("code", *carry).dropDuplicates(["code"])
-    grid = codes.select("code", *carry, F.explode(_date_array(axis)).alias("trade_date"))
+    codes = dedup.select("code").distinct()
+    grid = codes.select("code", F.explode(_date_array(axis)).alias("trade_date"))
     prices = dedup.filter(F.col("trade_date") >= F.lit(axis[0])).select("code", "trade_date", "price")
     return grid.join(prices, ["code", "trade_date"], "left")
 

@@ -25,7 +25,6 @@ from sectorscope.operators.snapshot import (
     default_stamp,
     resolve_as_of,
     snapshot_projection,
-    stamp_literal,
     tail_per_series,
     universe,
     universe_bars,
@@ -112,5 +111,3 @@ def run_daily_snapshot(
 def read_snapshot(spark: SparkSession, run: SnapshotRun) -> DataFrame:
     return read_snapshot_json(spark, run.snapshot_path)
 
-
-__all__ = ["SnapshotRun", "run_daily_snapshot", "read_snapshot", "skipped_from_rows", "complete_flag", "stamp_literal"]

@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-
 from sectorscope import catalog as C
 from sectorscope.plans.daily_snapshot import run_daily_snapshot
 from sectorscope.plans.sector_report import run_sector_report

@@ -357,12 +357,18 @@ def recent_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def align_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    d = deduped(spark, folder)
+    d = deduped_once(spark, folder)
     return rep.align_calendar(d, rep.axis_dates(d)).select("code", "trade_date", "price")
 
 
+def deduped_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The deduplicated archive written once to the checkpoint folder, for queries that read it several times."""
+    checkpoint_root(spark)
+    return deduped(spark, folder).checkpoint(eager=True)
+
+
 def _perf(spark: SparkSession, folder: str):
-    d = deduped(spark, folder)
+    d = deduped_once(spark, folder)
     axis = rep.axis_dates(d)
     return d, axis, rep.performance_index(d, axis=axis)
 
@@ -403,7 +409,7 @@ def chart_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pivot_prices(spark: SparkSession, folder: str) -> DataFrame:
-    d = deduped(spark, folder)
+    d = deduped_once(spark, folder)
     return rep.pivot_prices(d, rep.axis_dates(d))
 
 

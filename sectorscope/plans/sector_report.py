@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +61,19 @@ def run_sector_report(
     spark: SparkSession, lines: DataFrame, out_dir: str, n: int = AXIS_DATES, k: int = TOP_K
 ) -> ReportRun:
     run = ReportRun(out_dir)
-    parsed = parse_snapshot_lines(lines)
-    parsed.filter(F.col("problem").isin(MALFORMED, MISSING_DATE)).select(
-        "line_id", "run_id", F.col("problem").alias("reason")
-    ).write.mode("overwrite").parquet(run.table("quarantine"))
-    records = parsed.filter(~F.col("problem").isin(MALFORMED, MISSING_DATE) | F.col("problem").isNull()).drop("problem")
-    dedup_latest(records).write.mode("overwrite").parquet(run.table("snapshot_dedup"))
+    # Parsed once for both the quarantine and the records; a lost cached block
+    # is recomputed from the lines.
+    parsed = parse_snapshot_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.filter(F.col("problem").isin(MALFORMED, MISSING_DATE)).select(
+            "line_id", "run_id", F.col("problem").alias("reason")
+        ).write.mode("overwrite").parquet(run.table("quarantine"))
+        records = parsed.filter(~F.col("problem").isin(MALFORMED, MISSING_DATE) | F.col("problem").isNull()).drop(
+            "problem"
+        )
+        dedup_latest(records).write.mode("overwrite").parquet(run.table("snapshot_dedup"))
+    finally:
+        parsed.unpersist()
     dedup = spark.read.parquet(run.table("snapshot_dedup"))
 
     panel_table(dedup).write.mode("overwrite").parquet(run.table("signal_panel"))

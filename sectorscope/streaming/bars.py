@@ -108,17 +108,25 @@ def run_snapshot_refresh(
     state = {"as_of": None}
 
     def refresh(updated: DataFrame, batch_id: int, log: str) -> None:
-        current = read_current(spark, log)
-        as_of = current.agg(F.max("trade_date")).first()[0]
+        newest = updated.agg(F.max("trade_date")).first()[0]
+        if state["as_of"] is None:
+            # First batch of this process (or a restart): the as-of day seen so far.
+            as_of = read_log(spark, log, CURRENT_SCHEMA).agg(F.max("trade_date")).first()[0]
+        else:
+            as_of = max(d for d in (state["as_of"], newest) if d is not None)
         if as_of is None:
             return
         moved = state["as_of"] != as_of
         state["as_of"] = as_of
+        current = read_current(spark, log)
         if moved:
             subset = instruments
         else:
+            # Only the changed tickers' bars are resolved: the semi join is on a
+            # grouping key, so Spark applies it below the version aggregate.
             tickers = updated.select("ticker").distinct()
             subset = instruments.join(tickers, "ticker", "left_semi")
+            current = current.join(tickers, "ticker", "left_semi")
         snap = daily_snapshot(current, subset, sectors, as_of, default_stamp(as_of))
         write_batch(subset.select("code").distinct(), done_log, batch_id)
         write_batch(snap, snap_log, batch_id)

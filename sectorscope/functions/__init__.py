@@ -7,7 +7,7 @@ from sectorscope.functions.signals import (
     is_undervalued,
     signal_status,
 )
-from sectorscope.functions.text import fixed_decimals, signed_change_text, shortest_decimal_text
+from sectorscope.functions.text import fixed_decimals, shortest_decimal_text, signed_change_text, ticker_symbol
 
 __all__ = [
     "nan_to_null",
@@ -19,4 +19,5 @@ __all__ = [
     "fixed_decimals",
     "signed_change_text",
     "shortest_decimal_text",
+    "ticker_symbol",
 ]

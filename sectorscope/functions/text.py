@@ -32,6 +32,11 @@ def signed_change_text(col: Column | str = "change_pct") -> Column:
     return F.when(c > 0, F.concat(F.lit("+"), body)).otherwise(body)
 
 
+def ticker_symbol(code: Column | str, suffix: str = ".T") -> Column:
+    """Exchange symbol of an instrument code, e.g. 1617 -> 1617.T, to match ticker-keyed bars."""
+    return F.concat(_c(code), F.lit(suffix))
+
+
 def fixed_decimals(col: Column | str, digits: int) -> Column:
     """Fixed-point text with exactly ``digits`` decimals; NULL stays NULL."""
     c = _c(col)

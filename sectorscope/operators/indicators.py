@@ -73,6 +73,17 @@ def add_moving_averages(bars: DataFrame, key: str = "ticker") -> DataFrame:
     return bars.withColumns(cols)
 
 
+def add_ma_deviation(bars: DataFrame, key: str = "ticker", windows: tuple[int, ...] = DEV_WINDOWS) -> DataFrame:
+    """dev_n = (close - ma_n) / ma_n * 100, unrounded; NULL when close or ma_n is NULL."""
+    out = bars
+    for n in windows:
+        if f"ma_{n}" not in out.columns:
+            out = out.withColumn(f"ma_{n}", moving_average("close", key, n))
+    return out.withColumns(
+        {f"dev_{n}": F.try_divide(F.col("close") - F.col(f"ma_{n}"), F.col(f"ma_{n}")) * F.lit(100.0) for n in windows}
+    )
+
+
 def add_price_delta(bars: DataFrame, key: str = "ticker") -> DataFrame:
     """delta = close minus the previous row's close; NULL on the first row or a NULL close."""
     return bars.withColumn("delta", F.col("close") - F.lag("close").over(series_window(key)))
@@ -146,10 +157,7 @@ def technical_indicators(bars: DataFrame, key: str = "ticker") -> DataFrame:
     columns pass through.  A series' values depend only on its own rows, and
     a later bar never changes an earlier row.
     """
-    out = add_moving_averages(bars, key)
-    out = out.withColumns(
-        {f"dev_{n}": F.try_divide(F.col("close") - F.col(f"ma_{n}"), F.col(f"ma_{n}")) * F.lit(100.0) for n in DEV_WINDOWS}
-    )
+    out = add_ma_deviation(add_moving_averages(bars, key), key)
     out = add_price_delta(out, key)
     out = add_gain_loss(out, key)
     out = out.withColumn("rsi", rsi_expr())

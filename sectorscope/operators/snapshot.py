@@ -53,6 +53,18 @@ def stamp_literal(value) -> Column:
     return F.to_timestamp_ntz(F.lit(str(value)))
 
 
+def union_series(*frames: DataFrame) -> DataFrame:
+    """Concatenate per-series results produced separately (by name, duplicates kept).
+
+    One long table of all series needs no union; this is for outputs that
+    were computed or committed in pieces, such as the batches of a resumed run.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def universe(instruments: DataFrame, sectors: DataFrame) -> DataFrame:
     """Instruments whose sector has a sectors row (retired sectors included), with the sector name.
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from sectorscope.operators.bars import current_bars
 from sectorscope.operators.indicators import technical_indicators
-from sectorscope.operators.snapshot import daily_snapshot, default_stamp, resolve_as_of, universe
+from sectorscope.operators.snapshot import daily_snapshot, default_stamp, resolve_as_of, union_series, universe
 from sectorscope.plans.store import PartitionedStore, list_children, path_exists
 from sectorscope.sources.snapshot_json import SNAPSHOT_SCHEMA, read_snapshot_json, write_snapshot_json
 
@@ -48,16 +48,7 @@ def read_committed_snapshot(spark: SparkSession, root: str) -> DataFrame:
     paths = committed_batches(spark, root)
     if not paths:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    return read_snapshot_json(spark, paths[0]) if len(paths) == 1 else _union(
-        [read_snapshot_json(spark, p) for p in paths]
-    )
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_series(*[read_snapshot_json(spark, p) for p in paths])
 
 
 def start_or_load_run(spark: SparkSession, root: str, raw_bars: DataFrame, as_of=None, updated_at=None) -> dict:

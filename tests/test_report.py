@@ -119,3 +119,12 @@ def test_status_column_of_panel(spark):
         ("A", "overheated", D1), ("B", "undervalued", D1), ("C", "normal", D1)
     }
     assert panel.filter(F.col("status").isNull()).count() == 0
+
+
+def test_ticker_symbol_and_union(spark):
+    from sectorscope.functions.text import ticker_symbol
+    from sectorscope.operators.snapshot import union_series
+
+    df = spark.createDataFrame([("1617",), ("1633",)], "code string")
+    assert [r.t for r in df.select(ticker_symbol("code").alias("t")).collect()] == ["1617.T", "1633.T"]
+    assert union_series(df, df, df.limit(1)).count() == 5

@@ -565,16 +565,21 @@ def incremental_indicators(spark: SparkSession, folder: str, cutoff: dt.datetime
 # ---------------------------------------------------------------- streaming
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A landed table read as a file stream.
 
     A file stream source takes a folder or a glob; the last character of the
     table path is written as a one-character class, which makes it a glob that
-    matches the table whether it is one file or a folder of files.
+    matches the table whether it is one file or a folder of files.  Without
+    ``files_per_batch`` the available-now trigger takes what has landed in as
+    few micro-batches as Spark chooses; new files form the next batches.
     """
     path = table_path(folder, table)
     glob = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(glob)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(glob)
 
 
 def bars_stream_latest(spark: SparkSession, folder: str) -> DataFrame:

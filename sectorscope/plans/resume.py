@@ -7,9 +7,10 @@ before any window runs) and commits them, so the union of batches equals an
 uninterrupted run.  The run's as_of and stamp are stored at the start and
 reused by every resume.
 
-Incremental indicators: the indicator table is stored in hash buckets of
-ticker.  An update recomputes only tickers with new or revised bars, from
-all of their current bars, and rewrites only the buckets holding them.
+Incremental indicators: the indicator table is stored by trade month.  An
+update recomputes, for tickers with new or revised bars, only the rows from
+the earliest changed date on (with 74 stored rows of warm-up), and rewrites
+only the months those rows fall in.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +26,7 @@ from sectorscope.operators.bars import current_bars
 from sectorscope.operators.indicators import technical_indicators
 from sectorscope.operators.snapshot import daily_snapshot, default_stamp, resolve_as_of, union_series, universe
 from sectorscope.plans.store import PartitionedStore, list_children, path_exists
+from sectorscope.session import checkpoint_root
 from sectorscope.sources.snapshot_json import SNAPSHOT_SCHEMA, read_snapshot_json, write_snapshot_json
 
 # ---------------------------------------------------------------- resumable snapshot
@@ -109,7 +111,7 @@ def resume_daily_snapshot(
 
 # ---------------------------------------------------------------- incremental indicators
 
-BUCKETS = 64
+WARM_UP_ROWS = 74
 INDICATOR_STORE_COLUMNS = (
     "ticker",
     "trade_date",
@@ -138,41 +140,63 @@ INDICATOR_STORE_COLUMNS = (
 INDICATOR_SCHEMA = T.StructType(
     [T.StructField("ticker", T.StringType()), T.StructField("trade_date", T.DateType())]
     + [T.StructField(c, T.LongType() if c == "volume" else T.DoubleType()) for c in INDICATOR_STORE_COLUMNS[2:]]
-    + [T.StructField("_bucket", T.IntegerType())]
+    + [T.StructField("_month", T.StringType())]
 )
 
 
-def bucket_of(col: str = "ticker", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _month() -> F.Column:
+    return F.coalesce(F.date_format("trade_date", "yyyy-MM"), F.lit("none"))
 
 
 def indicator_store(spark: SparkSession, root: str) -> PartitionedStore:
-    return PartitionedStore(spark, root, INDICATOR_SCHEMA, "_bucket")
+    return PartitionedStore(spark, root, INDICATOR_SCHEMA, "_month")
 
 
-def _indicators_for(bars_raw: DataFrame) -> DataFrame:
-    ind = technical_indicators(current_bars(bars_raw), key="ticker")
-    return ind.select(*INDICATOR_STORE_COLUMNS).withColumn("_bucket", bucket_of())
+def _months(df: DataFrame) -> list[str]:
+    return [r[0] for r in df.select("_month").distinct().collect()]
 
 
 def build_indicator_table(store: PartitionedStore, bars_raw: DataFrame, update_id: str) -> dict:
     """Full build of the stored indicator table from the given landed rows."""
-    return store.commit(_indicators_for(bars_raw), {"updates": [update_id]}, parts=[str(b) for b in range(BUCKETS)])
+    ind = technical_indicators(current_bars(bars_raw), key="ticker").select(*INDICATOR_STORE_COLUMNS)
+    ind = ind.withColumn("_month", _month())
+    return store.commit(ind, {"updates": [update_id]}, parts=_months(ind))
 
 
 def update_indicator_table(store: PartitionedStore, all_bars: DataFrame, new_rows: DataFrame, update_id: str) -> dict:
-    """Recompute only tickers with new or revised rows and replace their buckets atomically.
-
-    ``all_bars`` is every landed row (including ``new_rows``); only the
-    affected tickers' rows are read from it, through a semi join before the
-    windows.  Unaffected tickers in a rewritten bucket keep their stored rows.
+    """Recompute only what new or revised bars can change, and replace it atomically.
+
+    No window looks back more than 75 rows, so for each touched ticker only
+    the rows from its earliest changed date t0 on can change.  They are
+    recomputed from the 74 stored rows before t0 (unchanged, so their close
+    and volume are current) plus every landed version of the bars from t0 on.
+    Only the months holding recomputed rows are rewritten; other tickers and
+    older rows keep their stored values.
     """
     m = store.manifest()
     if update_id in m["meta"].get("updates", []):
         return m
-    touched = new_rows.select("ticker").distinct()
-    buckets = [str(r[0]) for r in touched.select(bucket_of()).distinct().collect()]
-    fresh = _indicators_for(all_bars.join(touched, "ticker", "left_semi"))
-    kept = store.read(buckets).join(touched, "ticker", "left_anti")
-    updated = kept.unionByName(fresh.select(*INDICATOR_SCHEMA.fieldNames()))
-    return store.commit(updated, {"updates": [*m["meta"].get("updates", []), update_id]}, parts=buckets)
+    first = new_rows.groupBy("ticker").agg(F.min("trade_date").alias("_t0"))
+    stored = store.read()
+    before = stored.join(first, "ticker").filter(F.col("trade_date") < F.col("_t0"))
+    latest_first = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc())
+    context = (
+        before.withColumn("_rn", F.row_number().over(latest_first))
+        .filter(F.col("_rn") <= WARM_UP_ROWS)
+        .select("ticker", "trade_date", "close", "volume")
+    )
+    landed = all_bars.join(first, "ticker").filter(F.col("trade_date") >= F.col("_t0")).drop("_t0")
+    fresh = current_bars(landed).select("ticker", "trade_date", "close", "volume")
+    redone = (
+        technical_indicators(context.unionByName(fresh), key="ticker")
+        .join(first, "ticker")
+        .filter(F.col("trade_date") >= F.col("_t0"))
+        .select(*INDICATOR_STORE_COLUMNS)
+        .withColumn("_month", _month())
+    )
+    checkpoint_root(store.spark)
+    redone = redone.checkpoint(eager=True)
+    months = _months(redone)
+    kept = store.read(months).join(redone.select("ticker", "trade_date"), ["ticker", "trade_date"], "left_anti")
+    updated = kept.unionByName(redone.select(*INDICATOR_SCHEMA.fieldNames()))
+    return store.commit(updated, {"updates": [*m["meta"].get("updates", []), update_id]}, parts=months)

@@ -109,3 +109,25 @@ def test_landing_ingest_rerun_is_stable(spark, small):
     assert len(first) == raw.select("ticker", "trade_date").distinct().count()
     cur = nan_prices_to_null(latest_versions(raw))
     assert {(r.ticker, r.trade_date) for r in cur.collect()} == {(r.ticker, r.trade_date) for r in first}
+
+
+def test_incremental_update_with_mid_history_revisions(spark, scratch):
+    from tests.helpers import bars_df, series_rows
+
+    # Made-up series: A is revised at row 150 of 300, B is new, C has only 40 rows before its change.
+    a = series_rows("A.T", [100.0 + (i * 7) % 13 for i in range(300)])
+    a[120] = a[120][:5] + (float("nan"),) + a[120][6:]
+    c = series_rows("C.T", [50.0 + (i * 3) % 5 for i in range(60)])
+    old = a + c
+    late = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    revised = [a[150][:5] + (111.5,) + a[150][6:9] + (late,), c[40][:5] + (49.0,) + c[40][6:9] + (late,)]
+    newcomer = [r[:9] + (late,) for r in series_rows("B.T", [10.0 + i for i in range(90)])]
+    old_df = bars_df(spark, old)
+    all_df = bars_df(spark, old + revised + newcomer)
+    store = indicator_store(spark, os.path.join(scratch, "ind"))
+    build_indicator_table(store, old_df, "initial")
+    update_indicator_table(store, all_df, bars_df(spark, revised + newcomer), "u1")
+    full = technical_indicators(current_bars(all_df), key="ticker")
+    cols = ["ticker", "trade_date", "close", "ma_75", "rsi", "sd_20", "pct_b", "volume_ratio", "change_pct", "dev_25"]
+    got, want = set(store.read().select(*cols).collect()), set(full.select(*cols).collect())
+    assert got == want

@@ -75,9 +75,14 @@ def commit_snapshot_batch(
     params: dict,
     batch_name: str,
 ) -> str:
-    """Compute the snapshot of ``codes`` only and commit it as one batch folder."""
+    """Compute the snapshot of ``codes`` only and commit it as one batch folder.
+
+    The batch's tickers select its landed rows before the version aggregate,
+    so a batch reads and resolves only its own bars.
+    """
     subset = instruments.join(codes.select("code").distinct(), "code", "left_semi")
-    snap = daily_snapshot(raw_bars, subset, sectors, params["as_of"], params["updated_at"])
+    own_bars = raw_bars.join(subset.select("ticker").distinct(), "ticker", "left_semi")
+    snap = daily_snapshot(own_bars, subset, sectors, params["as_of"], params["updated_at"])
     path = os.path.join(_batches_dir(root), batch_name)
     write_snapshot_json(snap, path)
     return path

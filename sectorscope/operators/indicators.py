@@ -156,11 +156,38 @@ def technical_indicators(bars: DataFrame, key: str = "ticker") -> DataFrame:
     ``bars`` needs ``key``, ``trade_date``, ``close`` and ``volume``; other
     columns pass through.  A series' values depend only on its own rows, and
     a later bar never changes an earlier row.
+
+    The window work is laid out in two levels so Spark runs two Window
+    operators over one sort: first every frame over close and volume (and the
+    previous close), then the 14-row gain and loss means, which need the
+    deltas of the first level.  Everything else is row arithmetic.
     """
-    out = add_ma_deviation(add_moving_averages(bars, key), key)
-    out = add_price_delta(out, key)
+    first = {f"ma_{n}": moving_average("close", key, n) for n in MA_WINDOWS}
+    first["vol_ma_5"] = moving_average("volume", key, VOLUME_WINDOW)
+    first[f"sd_{BB_WINDOW}"] = rolling_stddev("close", key, BB_WINDOW)
+    first["_prev_close"] = F.lag("close").over(series_window(key))
+    out = bars.withColumns(first).withColumn("delta", F.col("close") - F.col("_prev_close"))
     out = add_gain_loss(out, key)
-    out = out.withColumn("rsi", rsi_expr())
-    out = add_bollinger(out, key)
-    out = out.withColumns({"volume_ratio": volume_ratio_expr(), "change_pct": change_pct_expr(key)})
-    return out
+    mid, sd = F.col(f"ma_{BB_WINDOW}"), F.col(f"sd_{BB_WINDOW}")
+    out = out.withColumns(
+        {
+            **{
+                f"dev_{n}": F.try_divide(F.col("close") - F.col(f"ma_{n}"), F.col(f"ma_{n}")) * F.lit(100.0)
+                for n in DEV_WINDOWS
+            },
+            "rsi": rsi_expr(),
+            "bb_mid": mid,
+            "bb_upper": mid + F.lit(BB_WIDTH) * sd,
+            "bb_lower": mid - F.lit(BB_WIDTH) * sd,
+        }
+    )
+    width = F.col("bb_upper") - F.col("bb_lower")
+    pct_b = (
+        F.when(F.col("close").isNull() | width.isNull(), F.lit(None).cast("double"))
+        .when(width == 0, F.lit(0.0))
+        .otherwise(F.try_divide(F.col("close") - F.col("bb_lower"), width))
+    )
+    change = (F.try_divide(F.col("close"), F.col("_prev_close")) - F.lit(1.0)) * F.lit(100.0)
+    return out.withColumns({"pct_b": pct_b, "volume_ratio": volume_ratio_expr(), "change_pct": change}).drop(
+        "_prev_close"
+    )

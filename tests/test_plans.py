@@ -13,6 +13,7 @@ def test_indicator_windows_share_one_shuffle(spark, small):
     cur = spark.read.parquet(f"{small}/daily_bars.parquet").select("ticker", "trade_date", "close", "volume")
     plan = plan_text(technical_indicators(cur, key="ticker"))
     assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Window [") == 2
 
 
 def test_snapshot_plan_stays_on_the_jvm_and_pushes_the_lookback(spark, small):

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from sectorscope.functions.numeric import nan_to_null
 from sectorscope.operators.snapshot import daily_snapshot, default_stamp
 from sectorscope.sources.bars import BAR_SCHEMA, DOUBLE_COLUMNS
-from sectorscope.streaming.batch_log import BATCH, latest_by_batch, read_log, run_available, write_batch
+from sectorscope.streaming.batch_log import BATCH, compact, latest_by_batch, read_log, run_available, write_batch
 from sectorscope.sources.snapshot_json import SNAPSHOT_SCHEMA
 
 KEY = ["ticker", "trade_date"]
@@ -56,6 +56,7 @@ def run_bars_latest(spark: SparkSession, stream: DataFrame, root: str, on_batch=
         current_versions_stream(stream).writeStream.outputMode("update").foreachBatch(handle),
         os.path.join(root, "checkpoint"),
     )
+    compact(spark, log, CURRENT_SCHEMA, lambda df: latest_by_batch(df, KEY))
     return log
 
 
@@ -91,6 +92,7 @@ def run_market_totals(spark: SparkSession, stream: DataFrame, root: str) -> Data
         write_batch(daily_totals(cur), totals_log, batch_id)
 
     run_bars_latest(spark, stream, root, refresh)
+    compact(spark, totals_log, TOTALS_SCHEMA, lambda df: latest_by_batch(df, ["trade_date"]))
     return latest_by_batch(read_log(spark, totals_log, TOTALS_SCHEMA), ["trade_date"])
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from sectorscope.operators.report import dedup_latest, signal_panel
 from sectorscope.sources.snapshot_json import MALFORMED, MISSING_DATE, SNAPSHOT_SCHEMA, parse_snapshot_lines
-from sectorscope.streaming.batch_log import read_log, run_available, write_batch
+from sectorscope.streaming.batch_log import compact, read_log, run_available, write_batch
 
 RECORD_SCHEMA = T.StructType(
     [*SNAPSHOT_SCHEMA.fields, T.StructField("line_id", T.LongType()), T.StructField("run_id", T.LongType())]
@@ -45,6 +45,7 @@ def run_snapshot_panel(spark: SparkSession, stream: DataFrame, root: str) -> Dat
             parsed.unpersist()
 
     run_available(stream.writeStream.foreachBatch(handle), os.path.join(root, "checkpoint"))
+    compact(spark, dedup_log, RECORD_SCHEMA, lambda df: dedup_latest(df.drop("batch")))
     dedup = dedup_latest(read_log(spark, dedup_log, RECORD_SCHEMA).drop("batch"))
     return signal_panel(dedup).select(
         "code", "sector", "trade_date", "report_date", "change_pct", "direction", "rsi", "pct_b", "status"

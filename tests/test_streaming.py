@@ -69,3 +69,24 @@ def test_panel_and_fetch_status_streams(spark, small, scratch):
     src2 = split_into_files(att, os.path.join(scratch, "att"))
     status = run_fetch_status(spark, stream_of(spark, src2, FETCH_ATTEMPT_SCHEMA), os.path.join(scratch, "fetch"))
     assert set(status.collect()) == set(final_attempts(att).select(*status.columns).collect())
+
+
+def test_second_run_reads_from_the_compacted_log(spark, small, scratch):
+    from sectorscope.streaming.batch_log import latest_compaction
+
+    raw = C.bars(spark, small)
+    src = os.path.join(scratch, "src")
+    early = F.col("fetched_at") < F.lit("2026-06-01")
+    split_into_files(raw.filter(early), os.path.join(src, "a"), pieces=2)
+    root = os.path.join(scratch, "run")
+    run_market_totals(spark, stream_of(spark, src, BAR_SCHEMA), root)
+    log = os.path.join(root, "current")
+    first_fold = latest_compaction(spark, log)
+    assert first_fold is not None
+    split_into_files(raw.filter(~early), os.path.join(src, "b"), pieces=2, seed=11)
+    totals = run_market_totals(spark, stream_of(spark, src, BAR_SCHEMA), root)
+    assert latest_compaction(spark, log) > first_fold
+    want = latest_versions(raw).withColumn("close", F.nanvl("close", F.lit(None).cast("double")))
+    cols = ["ticker", "trade_date", "close", "volume", "fetched_at"]
+    assert set(read_current(spark, log).select(*cols).collect()) == set(want.select(*cols).collect())
+    assert set(totals.collect()) == set(daily_totals(want).collect())

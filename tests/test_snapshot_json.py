@@ -15,6 +15,7 @@ from sectorscope.sources.snapshot_json import (
     write_snapshot_json,
 )
 
+# A snapshot record made up for the test.
 ROW = ("1617", "食品", dt.date(2001, 3, 26), 179.0, 0.56, 1.13, 7.19, 26.06, 100.0, 0.9, 1.0, dt.datetime(2001, 3, 26, 15, 40))
 
 

@@ -658,3 +658,35 @@ SELECT i.sector_code, s.sector, s.report_date,
 FROM sig s JOIN instruments i ON s.code = i.code
 GROUP BY i.sector_code, s.sector, s.report_date
 """
+
+SNAPSHOT_HISTORY_MERGE_SQL = f"""
+WITH {PARSED_LINES}
+SELECT code, sector, trade_date, price, change_pct, dev_5, dev_25, dev_75, rsi, pct_b, volume_ratio, updated_at,
+       line_id, run_id
+FROM dedup
+"""
+
+CHART_SERIES_SQL = f"""
+WITH {PARSED_LINES}, {AXIS}
+SELECT code, sector, list(strftime(trade_date, '%Y/%m/%d') ORDER BY trade_date) AS labels,
+       list(index_filled ORDER BY trade_date) AS data
+FROM filled GROUP BY code, sector
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH {PARSED_LINES},
+latest_run AS (SELECT max(run_id) AS r FROM snapshot_lines),
+old_dedup AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY code, trade_date
+                                 ORDER BY updated_at IS NULL DESC, updated_at DESC, line_id DESC) AS rn
+    FROM recs WHERE run_id < (SELECT r FROM latest_run)) t WHERE rn = 1
+)
+SELECT coalesce(n.code, o.code) AS code, coalesce(n.trade_date, o.trade_date) AS trade_date,
+       CASE WHEN o.line_id IS NULL THEN 'added' WHEN n.line_id IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM dedup n FULL OUTER JOIN old_dedup o ON n.code IS NOT DISTINCT FROM o.code AND n.trade_date IS NOT DISTINCT FROM o.trade_date
+WHERE o.line_id IS NULL OR n.line_id IS NULL
+   OR n.price IS DISTINCT FROM o.price OR n.change_pct IS DISTINCT FROM o.change_pct
+   OR n.dev_5 IS DISTINCT FROM o.dev_5 OR n.dev_25 IS DISTINCT FROM o.dev_25 OR n.dev_75 IS DISTINCT FROM o.dev_75
+   OR n.rsi IS DISTINCT FROM o.rsi OR n.pct_b IS DISTINCT FROM o.pct_b OR n.volume_ratio IS DISTINCT FROM o.volume_ratio
+"""

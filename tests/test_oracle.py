@@ -64,6 +64,9 @@ CHECKED = [
     ("sector_change_correlation", C.sector_change_correlation, S.SECTOR_CHANGE_CORRELATION_SQL),
     ("snapshot_field_validation", C.snapshot_field_validation, S.SNAPSHOT_FIELD_VALIDATION_SQL),
     ("sector_signal_counts", C.sector_signal_counts, S.SECTOR_SIGNAL_COUNTS_SQL),
+    ("snapshot_history_merge", C.snapshot_history_merge, S.SNAPSHOT_HISTORY_MERGE_SQL),
+    ("chart_series", C.chart_series, S.CHART_SERIES_SQL),
+    ("snapshot_diff", C.snapshot_diff, S.SNAPSHOT_DIFF_SQL),
 ]
 
 

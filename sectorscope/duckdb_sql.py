@@ -690,3 +690,21 @@ WHERE o.line_id IS NULL OR n.line_id IS NULL
    OR n.dev_5 IS DISTINCT FROM o.dev_5 OR n.dev_25 IS DISTINCT FROM o.dev_25 OR n.dev_75 IS DISTINCT FROM o.dev_75
    OR n.rsi IS DISTINCT FROM o.rsi OR n.pct_b IS DISTINCT FROM o.pct_b OR n.volume_ratio IS DISTINCT FROM o.volume_ratio
 """
+
+CHANGE_TEXT = """CASE WHEN change_pct IS NULL THEN NULL
+            WHEN change_pct > 0 THEN '+' || CAST(change_pct AS VARCHAR)
+            ELSE CAST(change_pct AS VARCHAR) END"""
+
+CHANGE_DIRECTION_SQL = f"""
+WITH {PARSED_LINES}
+SELECT code, change_pct, {DIRECTION} AS direction, {CHANGE_TEXT} AS change_text FROM latest
+"""
+
+PANEL_DISPLAY_TEXT_SQL = f"""
+WITH {PARSED_LINES}
+SELECT code, {CHANGE_TEXT} AS change_text,
+       CASE WHEN rsi IS NULL THEN NULL ELSE printf('%.1f', rsi) END AS rsi_text,
+       CASE WHEN pct_b IS NULL THEN NULL ELSE printf('%.2f', pct_b) END AS pct_b_text,
+       strftime((SELECT max(trade_date) FROM latest), '%Y-%m-%d') AS report_text
+FROM latest
+"""

@@ -67,6 +67,8 @@ CHECKED = [
     ("snapshot_history_merge", C.snapshot_history_merge, S.SNAPSHOT_HISTORY_MERGE_SQL),
     ("chart_series", C.chart_series, S.CHART_SERIES_SQL),
     ("snapshot_diff", C.snapshot_diff, S.SNAPSHOT_DIFF_SQL),
+    ("change_direction", C.change_direction_text, S.CHANGE_DIRECTION_SQL),
+    ("panel_display_text", C.panel_display_text, S.PANEL_DISPLAY_TEXT_SQL),
 ]
 
 

@@ -708,3 +708,25 @@ SELECT code, {CHANGE_TEXT} AS change_text,
        strftime((SELECT max(trade_date) FROM latest), '%Y-%m-%d') AS report_text
 FROM latest
 """
+
+TOP_K_HISTORY_SQL = f"""
+WITH {PARSED_LINES},
+dated AS (SELECT * FROM dedup WHERE trade_date IS NOT NULL),
+days AS (SELECT trade_date AS d, row_number() OVER (ORDER BY trade_date) AS pos
+         FROM (SELECT DISTINCT trade_date FROM dated) t),
+bases AS (SELECT a.d, b.d AS base_d FROM days a JOIN days b ON b.pos = greatest(a.pos - 299, 1)),
+grid AS (SELECT c.code, x.d FROM (SELECT DISTINCT code FROM dated) c CROSS JOIN days x),
+lat AS (SELECT g.code, g.d, r.trade_date, r.price, r.rsi, r.pct_b
+        FROM grid g ASOF JOIN dated r ON g.code = r.code AND g.d >= r.trade_date),
+cands AS (
+  SELECT l.d AS report_date, l.code, l.rsi,
+         CASE WHEN l.trade_date = l.d AND bp.price IS NOT NULL AND bp.price <> 0
+              THEN {_r('l.price / bp.price * 100', 2)} END AS index_val
+  FROM lat l JOIN bases b ON b.d = l.d
+  LEFT JOIN dated bp ON bp.code = l.code AND bp.trade_date = b.base_d
+  WHERE l.rsi >= 70 OR l.pct_b > 1
+)
+SELECT report_date, CAST(rank AS BIGINT) AS rank, code, index_val, rsi FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_date ORDER BY index_val DESC NULLS LAST, code) AS rank FROM cands) t
+WHERE rank <= 3
+"""

@@ -69,6 +69,7 @@ CHECKED = [
     ("snapshot_diff", C.snapshot_diff, S.SNAPSHOT_DIFF_SQL),
     ("change_direction", C.change_direction_text, S.CHANGE_DIRECTION_SQL),
     ("panel_display_text", C.panel_display_text, S.PANEL_DISPLAY_TEXT_SQL),
+    ("top_k_history", C.top_k_history, S.TOP_K_HISTORY_SQL),
 ]
 
 

@@ -730,3 +730,29 @@ SELECT report_date, CAST(rank AS BIGINT) AS rank, code, index_val, rsi FROM (
   SELECT *, row_number() OVER (PARTITION BY report_date ORDER BY index_val DESC NULLS LAST, code) AS rank FROM cands) t
 WHERE rank <= 3
 """
+
+# Every as-of day reruns the snapshot over its own lookback: a brute-force restatement of the replay.
+PANEL_REPLAY_SQL = f"""
+WITH {CURRENT_BARS},
+univ AS (
+  SELECT c.*, i.code
+  FROM cur c
+  JOIN (SELECT ticker, min(code) AS code, arg_min(sector_code, code) AS sector_code FROM instruments GROUP BY ticker) i
+    ON c.ticker = i.ticker
+  JOIN sectors s ON i.sector_code = s.sector_code
+),
+days AS (SELECT DISTINCT trade_date AS as_of FROM cur),
+per_day AS (
+  SELECT d.as_of, u.* FROM days d
+  JOIN univ u ON u.trade_date > d.as_of - INTERVAL 24 MONTH AND u.trade_date <= d.as_of
+),
+{_indicator_ctes('per_day', 'as_of, code')},
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY as_of, code ORDER BY trade_date DESC) AS rn
+                 FROM i3 WHERE {COMPLETE}) t WHERE rn = 1
+)
+SELECT as_of, code, trade_date, {_r('change_pct', 2)} AS change_pct, {_r('rsi', 1)} AS rsi, {_r('pct_b', 2)} AS pct_b,
+       CASE WHEN {_r('rsi', 1)} >= 70 OR {_r('pct_b', 2)} > 1 THEN 'overheated'
+            WHEN {_r('rsi', 1)} <= 30 OR {_r('pct_b', 2)} < 0 THEN 'undervalued' ELSE 'normal' END AS status
+FROM newest
+"""

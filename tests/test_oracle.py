@@ -70,6 +70,7 @@ CHECKED = [
     ("change_direction", C.change_direction_text, S.CHANGE_DIRECTION_SQL),
     ("panel_display_text", C.panel_display_text, S.PANEL_DISPLAY_TEXT_SQL),
     ("top_k_history", C.top_k_history, S.TOP_K_HISTORY_SQL),
+    ("panel_replay", C.panel_replay, S.PANEL_REPLAY_SQL),
 ]
 
 

@@ -756,3 +756,24 @@ SELECT as_of, code, trade_date, {_r('change_pct', 2)} AS change_pct, {_r('rsi',
             WHEN {_r('rsi', 1)} <= 30 OR {_r('pct_b', 2)} < 0 THEN 'undervalued' ELSE 'normal' END AS status
 FROM newest
 """
+
+STATUS_PERSISTENCE_MODEL_SQL = f"""
+WITH {PARSED_LINES},
+h AS (SELECT code, sector, trade_date, {STATUS} AS status FROM dedup),
+l AS (
+  SELECT *,
+         lead(status, 1) OVER w AS s1, lead(status, 2) OVER w AS s2, lead(status, 3) OVER w AS s3,
+         lead(status, 4) OVER w AS s4, lead(status, 5) OVER w AS s5
+  FROM h WINDOW w AS (PARTITION BY code ORDER BY trade_date)
+),
+ev AS (
+  SELECT code, sector, status,
+         CASE WHEN s1 = status AND s2 = status AND s3 = status AND s4 = status AND s5 = status THEN 1 ELSE 0 END AS kept
+  FROM l WHERE status IN ('overheated', 'undervalued') AND s5 IS NOT NULL
+),
+by_code AS (SELECT code, sector, status, count(*) AS n, sum(kept) AS k FROM ev GROUP BY code, sector, status),
+by_sector AS (SELECT sector, status, sum(kept) * 1.0 / count(*) AS p FROM ev GROUP BY sector, status)
+SELECT c.code, c.sector, c.status, CAST(c.n AS BIGINT) AS n_events, CAST(c.k AS BIGINT) AS n_persisted,
+       c.k * 1.0 / c.n AS p_code, s.p AS p_sector, (c.k + 10.0 * s.p) / (c.n + 10.0) AS p_persist
+FROM by_code c LEFT JOIN by_sector s ON c.sector IS NOT DISTINCT FROM s.sector AND c.status = s.status
+"""

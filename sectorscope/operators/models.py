@@ -77,15 +77,17 @@ def persistence_events(history: DataFrame, days: int = PERSIST_DAYS) -> DataFram
     ``persisted`` is 1 when all of the next ``days`` records keep the status.
     """
     w = Window.partitionBy("code").orderBy("trade_date")
-    nexts = [F.lead("status", i).over(w) for i in range(1, days + 1)]
-    kept = nexts[0] == F.col("status")
-    for c in nexts[1:]:
-        kept = kept & (c == F.col("status"))
+    names = [f"_next{i}" for i in range(1, days + 1)]
+    # The following statuses are materialised before any row is filtered out,
+    # so "next" always means the next archived record of the code.
+    marked = history.withColumns({n: F.lead("status", i).over(w) for i, n in enumerate(names, start=1)})
+    kept = F.col(names[0]) == F.col("status")
+    for n in names[1:]:
+        kept = kept & (F.col(n) == F.col("status"))
     return (
-        history.withColumn("_last", nexts[-1])
-        .filter(F.col("status").isin(OVERHEATED, UNDERVALUED) & F.col("_last").isNotNull())
-        .withColumn("persisted", F.coalesce(kept, F.lit(False)).cast("int"))
-        .drop("_last")
+        marked.withColumn("persisted", F.coalesce(kept, F.lit(False)).cast("int"))
+        .filter(F.col("status").isin(OVERHEATED, UNDERVALUED) & F.col(names[-1]).isNotNull())
+        .drop(*names)
     )
 
 

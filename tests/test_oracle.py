@@ -71,6 +71,7 @@ CHECKED = [
     ("panel_display_text", C.panel_display_text, S.PANEL_DISPLAY_TEXT_SQL),
     ("top_k_history", C.top_k_history, S.TOP_K_HISTORY_SQL),
     ("panel_replay", C.panel_replay, S.PANEL_REPLAY_SQL),
+    ("status_persistence_model", C.status_persistence_model, S.STATUS_PERSISTENCE_MODEL_SQL),
 ]
 
 

@@ -777,3 +777,11 @@ SELECT c.code, c.sector, c.status, CAST(c.n AS BIGINT) AS n_events, CAST(c.k AS
        c.k * 1.0 / c.n AS p_code, s.p AS p_sector, (c.k + 10.0 * s.p) / (c.n + 10.0) AS p_persist
 FROM by_code c LEFT JOIN by_sector s ON c.sector IS NOT DISTINCT FROM s.sector AND c.status = s.status
 """
+
+PIVOT_PRICES_SQL = f"""
+WITH {PARSED_LINES},
+ax AS (SELECT DISTINCT trade_date FROM dedup WHERE trade_date IS NOT NULL ORDER BY trade_date DESC LIMIT 300),
+src AS (SELECT d.trade_date, d.sector, d.price FROM dedup d JOIN ax ON d.trade_date = ax.trade_date
+        WHERE d.sector IS NOT NULL)
+SELECT * FROM (PIVOT src ON sector USING avg(price) GROUP BY trade_date) ORDER BY trade_date
+"""

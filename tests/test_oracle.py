@@ -72,6 +72,7 @@ CHECKED = [
     ("top_k_history", C.top_k_history, S.TOP_K_HISTORY_SQL),
     ("panel_replay", C.panel_replay, S.PANEL_REPLAY_SQL),
     ("status_persistence_model", C.status_persistence_model, S.STATUS_PERSISTENCE_MODEL_SQL),
+    ("pivot_prices", C.pivot_prices, S.PIVOT_PRICES_SQL),
 ]
 
 

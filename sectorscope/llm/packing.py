@@ -13,6 +13,7 @@ places by their number within their length, in parallel.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,6 +35,19 @@ LATIN_END = "\u0250"
 LATIN_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
+#: A comma or full stop that ends a word; the split pattern makes it a word of its own.
+WORD_END = re.compile(r"(?<=[^\W_])([,.]) ")
+
+
+def _plain(text: str) -> str:
+    """Western European text with fewer distinct chunks and the same tokens; other text as it is."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text if "<|" in text else WORD_END.sub(r" \1 ", text.lower())
+
+
 class WordTokenizer:
     """Token ids of texts by a tokenizers file whose words never cross white space.
 
@@ -81,7 +95,7 @@ class WordTokenizer:
         if len(self.chunks) > REMEMBERED:
             self.chunks.clear()
             self.words.clear()
-        chunks = [t.replace("\n", " ").split(" ") for t in texts]
+        chunks = [_plain(t).replace("\n", " ").split(" ") for t in texts]
         self._remember(set().union(*chunks))
         return [b"".join(map(self.chunks.__getitem__, c)) for c in chunks]
 

@@ -4,8 +4,9 @@ A paragraph is a line of at least ``min_words`` words.  Equal paragraphs are
 merged first.  MinHash signatures over word shingles are cut into bands, tuned
 so that paragraphs of the wanted similarity almost surely share one; sharing a
 band makes a candidate, and the exact Jaccard similarity decides.  Candidates
-are compared with one leader of their band, and those unlike it go on with a
-new leader, so a large group of copies never becomes all its pairs.  Linked
+are compared with one leader of their band first, so a large group of copies
+never becomes all its pairs; those unlike it are compared with one another in
+tiles of bounded size, which return only links that join something.  Linked
 paragraphs form components, of which only the first occurrence stays.
 """
 
@@ -16,12 +17,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.llm.graph import connected_components
 from sectorscope.llm.line_dedup import line_bitmaps, without_lines
-from sectorscope.llm.staging import staged, wide_hash
+from sectorscope.llm.staging import sorted_groups, staged, tiled, wide_hash
+
+#: Most paragraphs of one band that are compared in one piece.
+TILE = 256
 
 
 def tuned_bands(similarity: float, recall: float = 0.999, rows: int = 4) -> int:
@@ -82,22 +86,49 @@ def paragraphs(docs: DataFrame, min_words: int, shingle: int, bands: int, rows:
     )
 
 
-def _shingles(line: Column, size: int) -> Column:
-    words = F.filter(F.split(F.lower(line), "[ \\t-\\r]+"), lambda w: w != "")
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.array_join(F.slice(words, i, size), " ")))
-
-
-def _similar(pairs: DataFrame, found: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """``pairs`` (node, leader) with ``alike``: whether their exact Jaccard similarity reaches ``similarity``."""
-    wanted = pairs.select("node").unionByName(pairs.select(F.col("leader").alias("node"))).distinct()
-    texts = staged(
-        found.select("node", "line").join(wanted, "node").groupBy("node").agg(F.first("line").alias("line"))
-        .select("node", _shingles(F.col("line"), shingle).alias("shingles")),
-        "passage-shingles",
-    )
+def _shingles(lines: DataFrame, size: int) -> DataFrame:
+    """(node, shingles): distinct hashes of each line's word shingles."""
+    words = F.filter(F.split(F.lower("line"), "[ \\t-\\r]+"), lambda w: w != "")
+    one = lambda i: F.xxhash64(F.array_join(F.slice("words", i, size), " "))
+    # A column of its own, so that the words are cut once for a line and not once for a shingle.
+    cut = lines.select("node", words.alias("words"))
+    return cut.select("node", F.array_distinct(F.transform(F.sequence(F.lit(1), F.size("words") - size + 1), one)).alias("shingles"))
+
+
+def _links_in_cells(frames: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
+    """Compare the paragraphs of each cell, but for pairs that earlier links of the cell already join."""
+    for cell in sorted_groups(frames, ["key", "i", "j"]):
+        nodes, side, found = cell["node"].tolist(), cell["side"].tolist(), []
+        sets, group = [set(x.tolist()) for x in cell["shingles"]], list(range(len(nodes)))
+        for b in range(len(nodes)):
+            for a in range(b):
+                small, large = sorted((len(sets[a]), len(sets[b])))
+                if group[a] == group[b] or side[a] == side[b] != 2 or small < similarity * large:
+                    continue
+                common = len(sets[a] & sets[b])
+                if common >= similarity * (small + large - common):
+                    found.append((nodes[a], nodes[b]))
+                    group = [group[a] if g == group[b] else g for g in group]
+        if found:
+            yield pd.DataFrame(found, columns=["node", "leader"])
+
+
+def _similar_links(classes: DataFrame, found: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """(node, leader) links that join what pairs of similar paragraphs with a common band join."""
+    rows = classes.select("node", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("key"), "node")
+    leaders = rows.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").select("key", "leader")
+    rows = staged(rows.join(leaders, "key"), "passage-candidates")
+    lines = found.select("node", "line").join(rows.select("node").distinct(), "node").groupBy("node").agg(F.first("line").alias("line"))
+    texts = staged(_shingles(lines, shingle), "passage-shingles")
+    pairs = rows.where("node <> leader").select("node", "leader").distinct()
     both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("shingles").alias("others")), "leader")
     common = F.size(F.array_intersect("shingles", "others"))
-    return both.select("node", "leader", (common >= similarity * (F.size("shingles") + F.size("others") - common)).alias("alike"))
+    judged = staged(both.select("node", "leader", (common >= similarity * (F.size("shingles") + F.size("others") - common)).alias("alike")), "passage-pairs")
+    rest = staged(rows.join(judged.where("NOT alike"), ["node", "leader"]).select("key", "node"), "passage-rest")
+    cells = tiled(rest, rest.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), ["key"], TILE, F.col("node"))
+    dealt = cells.join(texts, "node").select("key", "i", "j", "side", "node", "shingles").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    others = dealt.mapInPandas(lambda frames: _links_in_cells(frames, similarity), "node long, leader long")
+    return judged.where("alike").select("node", "leader").unionByName(others)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 20, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -110,18 +141,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, shingle: int = 5, si
     found = staged(paragraphs(docs, max(min_words, shingle), shingle, tuned_bands(similarity)), "passages")
     classes = found.groupBy("node").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"), F.first("bands").alias("bands"))
     classes = staged(classes, "passage-classes")
-    rows = classes.select("node", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("key"), "node")
-    links = None
-    while True:
-        leaders = rows.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").select("key", "leader")
-        rows = staged(rows.join(leaders, "key").where("node <> leader"), "passage-candidates")
-        judged = staged(_similar(rows.select("node", "leader").distinct(), found, shingle, similarity), "passage-pairs")
-        alike = judged.where("alike").select("node", "leader")
-        links = alike if links is None else links.unionByName(alike)
-        rows = staged(rows.join(judged.where("NOT alike"), ["node", "leader"]).select("key", "node"), "passage-rest")
-        if rows.isEmpty():
-            break
-    groups = connected_components(links, "passage-components")
+    groups = connected_components(_similar_links(classes, found, shingle, similarity), "passage-components")
     known = classes.select("node", "first", "n").join(groups, "node", "left").where("n > 1 OR component IS NOT NULL")
     known = known.withColumn("component", F.coalesce("component", "node"))
     kept = known.groupBy("component").agg(F.min("first").alias("kept"))

@@ -22,6 +22,7 @@ from sectorscope.operators import quality as qual
 from sectorscope.operators import report as rep
 from sectorscope.operators.bars import (
     attach_codes,
+    attach_first_code,
     current_bars,
     latest_versions,
     lookback,
@@ -120,7 +121,7 @@ def _as_of(spark: SparkSession, folder: str) -> dt.date | None:
 def bars_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed row with NaN prices as NULL and the instrument code attached (NULL if unknown)."""
     raw = nan_prices_to_null(bars(spark, folder))
-    coded = attach_codes(raw, instruments(spark, folder), "left")
+    coded = attach_first_code(raw, instruments(spark, folder))
     return coded.select(
         "ticker", "code", "trade_date", "open", "high", "low", "close", "volume", "dividends", "stock_splits", "fetched_at"
     )
@@ -398,6 +399,17 @@ def performance_index(spark: SparkSession, folder: str) -> DataFrame:
     return _perf(spark, folder)[2].select("code", "sector", "trade_date", "index_val", "index_filled")
 
 
+def sector_performance_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The base-100 line of each sector, the mean of its codes' lines."""
+    return rep.sector_index(_perf(spark, folder)[2])
+
+
+def sector_overheated_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The three strongest overheated sectors by their current base-100 index."""
+    d, axis, perf = _perf(spark, folder)
+    return rep.sector_overheated_top_k(rep.latest_per_series(d), rep.sector_index(perf), axis[-1] if axis else None)
+
+
 def chart_series(spark: SparkSession, folder: str) -> DataFrame:
     d, axis, perf = _perf(spark, folder)
     return rep.chart_series(perf, axis)

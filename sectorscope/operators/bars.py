@@ -69,7 +69,10 @@ def current_bars(raw: DataFrame) -> DataFrame:
     return clean_values(latest_versions(raw))
 
 
-def as_date(value) -> dt.date:
+def as_date(value) -> dt.date | None:
+    """A date from a date, a datetime or its text; None, the last day of an empty table, stays None."""
+    if value is None:
+        return None
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -90,7 +93,7 @@ def lookback_filter(as_of, months: int = 24, column: str = "trade_date") -> Colu
     that day does not exist.  The filter is on a grouping key, so Catalyst
     pushes it below the version aggregate and into the Parquet scan.
     """
-    d = F.lit(as_date(as_of))
+    d = F.lit(as_date(as_of)).cast("date")
     return (F.col(column) > F.add_months(d, -months)) & (F.col(column) <= d)
 
 
@@ -99,13 +102,15 @@ def lookback(bars: DataFrame, as_of, months: int = 24) -> DataFrame:
 
 
 def attach_codes(bars: DataFrame, instruments: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the instrument code (and sector_code) by exact ticker match.
+    """Add the instrument code and sector_code by exact ticker match.
 
-    The master is reduced to one row per ticker first, so a repeated ticker
-    cannot multiply bars.  Spark broadcasts it when its measured size is under
-    the broadcast threshold and falls back to a sort-merge join otherwise.
+    A series belongs to a code, so instruments that share a ticker each get
+    its bars.  Spark broadcasts the master when its measured size is under the
+    broadcast threshold and falls back to a sort-merge join otherwise.
     """
-    master = instruments.groupBy("ticker").agg(
-        F.min(F.struct("code", "sector_code")).alias("_m")
-    ).select("ticker", F.col("_m.code").alias("code"), F.col("_m.sector_code").alias("sector_code"))
-    return bars.join(master, "ticker", how)
+    return bars.join(instruments.select("ticker", "code", "sector_code"), "ticker", how)
+
+
+def attach_first_code(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Add the smallest code of each ticker, or NULL: every row stays exactly one row."""
+    return bars.join(instruments.groupBy("ticker").agg(F.min("code").alias("code")), "ticker", "left")

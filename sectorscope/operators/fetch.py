@@ -35,7 +35,7 @@ def fetch_restart_plan(attempts: DataFrame, instruments: DataFrame, run_date=Non
     """Listed tickers with no ok/empty attempt on the run date: what a restarted run must fetch."""
     if run_date is None:
         run_date = attempts.agg(F.max("run_date").alias("d")).first()["d"]
-    d = F.lit(as_date(run_date))
+    d = F.lit(as_date(run_date)).cast("date")
     listed = instruments.filter((F.col("listed_on") <= d) & (F.col("delisted_on").isNull() | (F.col("delisted_on") > d)))
     day = attempts.filter(F.col("run_date") == d)
     per = day.groupBy("ticker").agg(

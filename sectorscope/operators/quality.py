@@ -133,11 +133,11 @@ def orphan_bars(raw: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def stale_series(raw: DataFrame, instruments: DataFrame, as_of) -> DataFrame:
     """Codes whose newest bar is older than as_of, with the market days they lag."""
-    as_of = as_date(as_of)
+    as_of = F.lit(as_date(as_of)).cast("date")
     cal = market_calendar(raw)
     last = attach_codes(raw.groupBy("ticker").agg(F.max("trade_date").alias("last_date")), instruments, "inner")
-    last = last.groupBy("code").agg(F.max("last_date").alias("last_date")).filter(F.col("last_date") < F.lit(as_of))
-    behind = F.lit(cal.filter(F.col("trade_date") <= F.lit(as_of)).count()) - F.col("cal_pos")
+    last = last.groupBy("code").agg(F.max("last_date").alias("last_date")).filter(F.col("last_date") < as_of)
+    behind = F.lit(cal.filter(F.col("trade_date") <= as_of).count()) - F.col("cal_pos")
     # A last_date is always a calendar day, since the calendar is built from the same rows.
     out = last.join(F.broadcast(cal.withColumnRenamed("trade_date", "last_date")), "last_date", "left")
     delisted = instruments.select("code", "delisted_on").dropDuplicates(["code"])

@@ -176,6 +176,35 @@ def overheated_top_k(latest: DataFrame, current: DataFrame, k: int = TOP_K) -> D
     )
 
 
+def sector_index(perf: DataFrame) -> DataFrame:
+    """The mean base-100 index of each sector's codes: sector, trade_date, index_val, index_filled.
+
+    Every code weighs alike, with its gap-filled index, so a missing day causes
+    no jump.  ``index_val`` is NULL on days when no code has a record.  Codes
+    without a sector name are left out.
+    """
+    mean = F.avg("index_filled")
+    return perf.filter(F.col("sector").isNotNull()).groupBy("sector", "trade_date").agg(
+        F.when(F.count("index_val") > 0, mean).alias("index_val"), mean.alias("index_filled")
+    )
+
+
+def sector_overheated_top_k(latest: DataFrame, sectors: DataFrame, last_date: dt.date | None, k: int = TOP_K) -> DataFrame:
+    """The ``k`` strongest overheated sectors: rank, sector, index_val, rsi, pct_b.
+
+    A sector's RSI and %B are the means of its codes' latest records;
+    ``sectors`` is the table that ``sector_index`` returns.
+    """
+    means = latest.filter(F.col("sector").isNotNull()).groupBy("sector").agg(
+        F.round(F.avg("rsi"), 6).alias("rsi"), F.round(F.avg("pct_b"), 6).alias("pct_b")
+    )
+    current = sectors.filter(F.col("trade_date") == F.lit(last_date).cast("date")).select("sector", "index_val")
+    order = (F.col("index_val").desc_nulls_last(), F.col("sector").asc())
+    top = means.filter(is_overheated("rsi", "pct_b")).join(current, "sector", "left").orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return top.select(rank.alias("rank"), "sector", "index_val", "rsi", "pct_b")
+
+
 def chart_series(perf: DataFrame, axis: list[dt.date]) -> DataFrame:
     """Per code: the axis labels (yyyy/MM/dd) and the filled index as date-ordered arrays.
 

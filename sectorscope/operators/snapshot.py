@@ -40,14 +40,18 @@ SNAPSHOT_FIELDS = (
 )
 
 
-def default_stamp(as_of) -> dt.datetime:
-    """The run's stamp: the as-of day at 15:40, with no zone."""
+def default_stamp(as_of) -> dt.datetime | None:
+    """The run's stamp: the as-of day at 15:40, with no zone; None without a day."""
     d = as_date(as_of)
+    if d is None:
+        return None
     return dt.datetime(d.year, d.month, d.day, *STAMP_TIME)
 
 
 def stamp_literal(value) -> Column:
     """A zone-less timestamp literal from a datetime or 'yyyy-MM-dd HH:mm[:ss]' text."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
     if isinstance(value, dt.datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S")
     return F.to_timestamp_ntz(F.lit(str(value)))

@@ -65,6 +65,8 @@ _RAW_SCHEMA = T.StructType(
 # How a bare non-finite JSON number reaches us when read as text.
 _NON_FINITE_TOKENS = ('"NaN"', '"Infinity"', '"+Infinity"', '"-Infinity"', "NaN")
 
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
 MALFORMED = "malformed"
 MISSING_DATE = "missing_date"
 BAD_VALUE = "bad_value"
@@ -78,8 +80,9 @@ def read_snapshot_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
 def _number(text: Column) -> tuple[Column, Column]:
     """(value, is_bad) for a numeric field given as raw JSON text."""
     unquoted = F.regexp_replace(text, r'^"(.*)"$', "$1")
-    value = nan_to_null(unquoted.try_cast("double"))
-    bad = text.isNotNull() & unquoted.try_cast("double").isNull() & ~text.isin(*_NON_FINITE_TOKENS)
+    # The cast alone would also take "12d" and "Infinity".
+    value = F.when(unquoted.rlike(_NUMBER), unquoted.try_cast("double"))
+    bad = text.isNotNull() & value.isNull() & ~text.isin(*_NON_FINITE_TOKENS)
     return value, bad
 
 
@@ -92,8 +95,12 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     field holding text that is not a number) or NULL for a clean line.
     Keys written with ``\\u`` escapes are the same keys.
     """
-    j = F.from_json("body", _RAW_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    raw = lines.select("line_id", "run_id", j.alias("j"))
+    # Read as the one element of an array, so that text after the object or a second object fails the line.
+    options = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    found = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(_RAW_SCHEMA), options)
+    raw = lines.select("line_id", "run_id", found.alias("found")).select(
+        "line_id", "run_id", F.when(F.size("found") == 1, F.get("found", F.lit(0))).alias("j")
+    )
     field = {name: F.col("j").getField(key) for key, name in SNAPSHOT_KEYS}
 
     cols = [

@@ -96,6 +96,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 6,
         return rows.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score")
     rows = rows.where(F.size("vector") == width)
     rotations = Rotations(width + 1, tables)
+    probes = min(probes, 2 * rotations.size)  # short vectors have fewer corners
 
     def hashed(probes: int, query: bool):
         def run(frames):
@@ -129,13 +130,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 6,
     base = base.join(blocks, "bucket").select("bucket", "id", "vector", one("blocks").alias("b"), every("query_blocks").alias("q"))
     asked = asked.join(blocks, "bucket").select("bucket", "id", "vector", every("blocks").alias("b"), one("query_blocks").alias("q"))
 
+    def lists(query: np.ndarray, ids: list, scores: list) -> pd.DataFrame:
+        return pd.DataFrame({"query_id": query, "ids": pd.Series(ids, dtype=object), "scores": pd.Series(scores, dtype=object)})
+
     def rank(found: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if found.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "ids": [], "scores": []})
+            return lists(np.zeros(0, np.int64), [], [])
         query, near, score = _best(queries["id"].to_numpy(), np.stack(queries["vector"]), found["id"].to_numpy(), np.stack(found["vector"]), k)
         own, first = np.unique(query, return_index=True)
         cut = np.sort(first)
-        return pd.DataFrame({"query_id": query[cut], "ids": np.split(near, cut[1:])[: len(own)], "scores": np.split(score, cut[1:])[: len(own)]})
+        return lists(query[cut], np.split(near, cut[1:])[: len(own)], np.split(score, cut[1:])[: len(own)])
 
     found = base.groupBy(keys).cogroup(asked.groupBy(keys)).applyInPandas(rank, "query_id long, ids array<long>, scores array<double>")
     near = F.zip_with("scores", "ids", lambda s, i: F.struct((-s).alias("away"), i.alias("vec_id")))

@@ -37,6 +37,13 @@ def test_search_finds_the_nearest(spark, clustered):
     assert hits >= 0.95 * 450 and len({r["query_id"] for r in got}) == 45
 
 
+def test_search_where_a_query_meets_only_itself(spark):
+    one = spark.createDataFrame([(0, [1.0] * 16, 1)], KIND)
+    assert ann_search.nearest(one, F.lit(True)).count() == 0
+    few = spark.createDataFrame([(i, [float(i == j) for j in range(16)], 1) for i in range(8)], KIND)
+    assert {r["query_id"] for r in ann_search.nearest(few, F.lit(True), probes=256).collect()} == set(range(8))
+
+
 def test_links_and_groups_equal_brute_force(spark, clustered):
     x, label = clustered
     rows = spark.createDataFrame([(i, v.tolist(), int(label[i])) for i, v in enumerate(x)] + [(9000, x[0].tolist(), None)] + ODD, KIND)

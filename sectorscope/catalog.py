@@ -238,8 +238,7 @@ def skipped_series(spark: SparkSession, folder: str) -> DataFrame:
     b, ins, sec = bars(spark, folder), instruments(spark, folder), sectors(spark, folder)
     as_of = max_trade_date(b)
     rows = technical_indicators(universe_bars(b, ins, sec, as_of), key="code").withColumn("_complete", complete_flag())
-    has_rows = rows.filter("_complete").select("code").distinct()
-    return skipped_from_rows(rows, universe(ins, sec), has_rows)
+    return skipped_from_rows(rows, universe(ins, sec))
 
 
 def snapshot_order(spark: SparkSession, folder: str) -> DataFrame:

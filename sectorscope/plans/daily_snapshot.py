@@ -14,21 +14,20 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorscope.operators.indicators import INDICATOR_COLUMNS, technical_indicators
+from sectorscope.operators.indicators import INDICATOR_COLUMNS
 from sectorscope.operators.snapshot import (
     LOOKBACK_MONTHS,
     TAIL_ROWS,
+    daily_snapshot,
     default_stamp,
     resolve_as_of,
-    snapshot_projection,
-    tail_per_series,
     universe,
     universe_bars,
 )
+from sectorscope.session import checkpoint_root
 from sectorscope.sources.bars import VALUE_COLUMNS
 from sectorscope.sources.snapshot_json import read_snapshot_json, write_snapshot_json
 
@@ -50,21 +49,17 @@ def complete_flag():
     return cond
 
 
-def skipped_from_rows(rows: DataFrame, univ: DataFrame, snapshot_codes: DataFrame) -> DataFrame:
-    """Universe codes with no snapshot rows: code, n_bars (bars in the lookback), n_complete."""
+def skipped_from_rows(rows: DataFrame, univ: DataFrame) -> DataFrame:
+    """Universe codes without a complete row in ``rows``: code, n_bars (bars in the lookback), n_complete."""
     counts = rows.groupBy("code").agg(
         F.count(F.lit(1)).alias("n_bars"), F.count_if(F.col("_complete")).alias("n_complete")
     )
     return (
         univ.select("code")
         .distinct()
-        .join(snapshot_codes, "code", "left_anti")
         .join(counts, "code", "left")
-        .select(
-            "code",
-            F.coalesce("n_bars", F.lit(0)).cast("bigint").alias("n_bars"),
-            F.coalesce("n_complete", F.lit(0)).cast("bigint").alias("n_complete"),
-        )
+        .select("code", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_bars", "n_complete")])
+        .filter("n_complete = 0")
     )
 
 
@@ -83,23 +78,19 @@ def run_daily_snapshot(
     stamp = updated_at if updated_at is not None else (default_stamp(as_of) if as_of else None)
     snapshot_path = os.path.join(out_dir, "snapshot")
     skipped_path = os.path.join(out_dir, "skipped_series.parquet")
-    univ = universe(instruments, sectors)
+    write_snapshot_json(daily_snapshot(raw_bars, instruments, sectors, as_of, stamp, n, months), snapshot_path)
+    # One pass over the written rows gives both their count and the codes that have some.
+    checkpoint_root(spark)
+    written = read_snapshot_json(spark, snapshot_path).groupBy("code").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    count = written.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # Only codes without rows need their bars counted, and none of those has a complete row.
+    missing = instruments.join(written, "code", "left_anti")
     if as_of is None:
-        rows = universe_bars(raw_bars, instruments, sectors, "1970-01-01", months).limit(0)
+        rows = universe_bars(raw_bars, missing, sectors, "1970-01-01", months).limit(0)
     else:
-        rows = universe_bars(raw_bars, instruments, sectors, as_of, months)
-    rows = technical_indicators(rows, key="code").withColumn("_complete", complete_flag())
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept = tail_per_series(rows.filter("_complete"), "code", n)
-        snap = snapshot_projection(kept, stamp if stamp is not None else "1970-01-01 00:00:00")
-        write_snapshot_json(snap, snapshot_path)
-        written = read_snapshot_json(spark, snapshot_path)
-        count = written.count()
-        skipped = skipped_from_rows(rows, univ, written.select("code").distinct())
-        skipped.write.mode("overwrite").parquet(skipped_path)
-    finally:
-        rows.unpersist()
+        rows = universe_bars(raw_bars, missing, sectors, as_of, months)
+    skipped = skipped_from_rows(rows.withColumn("_complete", F.lit(False)), universe(missing, sectors))
+    skipped.write.mode("overwrite").parquet(skipped_path)
     manifest = spark.createDataFrame(
         [(str(as_of) if as_of else None, str(stamp) if stamp else None, count)],
         "as_of string, updated_at string, row_count bigint",

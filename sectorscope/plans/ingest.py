@@ -18,6 +18,7 @@ from sectorscope.operators.bars import latest_versions, nan_prices_to_null
 from sectorscope.operators.quality import invalid_bars
 from sectorscope.operators.report import dedup_latest
 from sectorscope.plans.store import PartitionedStore
+from sectorscope.session import run_folder
 from sectorscope.sources.bars import BAR_SCHEMA, DOUBLE_COLUMNS
 from sectorscope.sources.snapshot_json import SNAPSHOT_SCHEMA, snapshot_records
 
@@ -102,6 +103,13 @@ def snapshot_history_store(spark: SparkSession, root: str) -> PartitionedStore:
     return PartitionedStore(spark, root, SNAPSHOT_HISTORY_SCHEMA, MONTH)
 
 
+def _merge_records(store: PartitionedStore, m: dict, records: DataFrame, months: list[str], runs: list[int]) -> dict:
+    """Merge parsed records of ``months`` into the history and record their runs in the same commit."""
+    both = store.read(months, m).unionByName(records.select(*SNAPSHOT_HISTORY_SCHEMA.fieldNames()))
+    merged = dedup_latest(both.drop(MONTH)).withColumn(MONTH, month_of())
+    return store.commit(merged, {"runs": sorted({*m["meta"].get("runs", []), *runs})}, months, m)
+
+
 def merge_snapshot_runs(store: PartitionedStore, lines: DataFrame, run_ids: list[int]) -> dict:
     """Merge the archive lines of ``run_ids`` into the deduplicated snapshot history.
 
@@ -116,19 +124,23 @@ def merge_snapshot_runs(store: PartitionedStore, lines: DataFrame, run_ids: list
         return m
     recs = snapshot_records(lines.filter(F.col("run_id").isin(todo))).withColumn(MONTH, month_of())
     months = [r[0] for r in recs.select(MONTH).distinct().collect()]
-    existing = store.read(months)
-    both = existing.unionByName(recs.select(*SNAPSHOT_HISTORY_SCHEMA.fieldNames()))
-    merged = dedup_latest(both.drop(MONTH)).withColumn(MONTH, month_of())
-    return store.commit(merged, {"runs": sorted(done | set(todo))}, parts=months)
+    return _merge_records(store, m, recs, months, todo)
+
 
+def merge_all_runs(store: PartitionedStore, lines: DataFrame) -> dict:
+    """Merge the runs that the history does not record yet, one at a time in run order.
 
-def merge_all_runs(store: PartitionedStore, lines: DataFrame, groups: int = 4) -> dict:
-    """Merge every run of the archive in run order, ``groups`` merges in all."""
-    runs = [r[0] for r in lines.select("run_id").distinct().orderBy("run_id").collect()]
-    if not runs:
-        return store.manifest()
-    size = max(1, -(-len(runs) // groups))
+    Each run is a commit of its own, so a stopped job goes on with the first
+    run that is missing.  The lines of all pending runs are parsed once, into
+    a table partitioned by run, of which every merge reads its own folder.
+    """
     m = store.manifest()
-    for i in range(0, len(runs), size):
-        m = merge_snapshot_runs(store, lines, runs[i : i + size])
+    pending = lines.filter(~F.col("run_id").isin(m["meta"].get("runs", [])))
+    path = run_folder(store.spark, "pending_runs")
+    parsed = snapshot_records(pending).withColumns({MONTH: month_of(), "_run": F.col("run_id")})
+    parsed.hint("rebalance", "_run").write.partitionBy("_run").parquet(path)
+    records = store.spark.read.schema(parsed.schema).parquet(path)
+    months = {r[0]: r[1] for r in records.groupBy("_run").agg(F.collect_set(MONTH)).collect()}
+    for (run,) in pending.select("run_id").distinct().orderBy("run_id").collect():
+        m = _merge_records(store, m, records.filter(F.col("_run") == run), months.get(run, []), [run])
     return m

@@ -13,6 +13,7 @@ from sectorscope.operators.snapshot import daily_snapshot, universe
 from sectorscope.plans.ingest import (
     HISTORY_COLUMNS,
     bar_history_store,
+    merge_all_runs,
     merge_snapshot_runs,
     snapshot_history_store,
     upsert_bars,
@@ -68,6 +69,20 @@ def test_snapshot_history_does_not_depend_on_grouping(spark, small, scratch):
     assert many.manifest()["meta"]["runs"] == runs
 
 
+def test_snapshot_history_merges_one_run_at_a_time_and_goes_on_after_a_stop(spark, small, scratch):
+    lines = C.lines(spark, small)
+    runs = sorted(r[0] for r in lines.select("run_id").distinct().collect())[:6]
+    lines = lines.filter(F.col("run_id").isin(runs))
+    store = snapshot_history_store(spark, os.path.join(scratch, "history"))
+    merge_all_runs(store, lines.filter(F.col("run_id") <= runs[1]))
+    assert store.manifest()["version"] == 2
+    merge_all_runs(store, lines)
+    merge_all_runs(store, lines)
+    assert (store.manifest()["version"], store.manifest()["meta"]["runs"]) == (6, runs)
+    want = set(dedup_latest(snapshot_records(lines)).select(*HISTORY_COLUMNS).collect())
+    assert set(store.read().select(*HISTORY_COLUMNS).collect()) == want
+
+
 def test_incremental_indicators_equal_full_recompute(spark, small, scratch):
     raw = C.bars(spark, small)
     store = indicator_store(spark, os.path.join(scratch, "ind"))

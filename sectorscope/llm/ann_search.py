@@ -142,8 +142,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 6,
         return lists(query[cut], np.split(near, cut[1:])[: len(own)], np.split(score, cut[1:])[: len(own)])
 
     found = base.groupBy(keys).cogroup(asked.groupBy(keys)).applyInPandas(rank, "query_id long, ids array<long>, scores array<double>")
-    near = F.zip_with("scores", "ids", lambda s, i: F.struct((-s).alias("away"), i.alias("vec_id")))
-    merged = found.groupBy("query_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(near)))).alias("near"))
-    return merged.select("query_id", F.posexplode(F.slice("near", 1, k)).alias("at", "hit")).select(
-        "query_id", (F.col("at") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.away")).alias("score")
-    )
+    lists_of_query = found.groupBy("query_id").agg(F.collect_list(F.struct("ids", "scores")).alias("lists"))
+    merged = lists_of_query.select("query_id", F.flatten("lists.ids").alias("ids"), F.flatten("lists.scores").alias("scores"))
+
+    def merge(frames):
+        for frame in frames:
+            for query, ids, scores in zip(frame["query_id"], frame["ids"], frame["scores"]):
+                own, first = np.unique(ids, return_index=True)
+                order = np.lexsort((own, -scores[first]))[:k]
+                yield pd.DataFrame({"query_id": query, "rank": np.arange(1, len(order) + 1), "vec_id": own[order], "score": scores[first][order]})
+
+    return merged.mapInPandas(merge, "query_id long, rank int, vec_id long, score double")

@@ -22,6 +22,8 @@ STRIDE = 2
 WIDTHS = (3, 4, 6)
 EMBED = 8
 FILTERS = 16
+#: Rows sorted for each row of the training sample.
+PRESAMPLE = 2
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -119,7 +121,8 @@ def train(docs: DataFrame, per_language: int = 1500) -> ByteNet | None:
     """A network fitted on labelled rows of ``docs``; None if no row has both text and lang.
 
     At most ``per_language`` rows of each language are used, chosen by a hash
-    of their id and text, with one window from a hashed place of each.
+    of their id and text, with one window from a hashed place of each.  A
+    language with letters in few of its texts may give fewer.
     """
     mix = F.xxhash64("doc_id", "text")
     chars = F.char_length("text")
@@ -127,6 +130,12 @@ def train(docs: DataFrame, per_language: int = 1500) -> ByteNet | None:
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", mix.alias("mix"), F.substring(F.col("text"), place, F.lit(WINDOW)).alias("part")
     )
+    # Languages can hold most rows, so hashes that surely lie beyond the sample go before rows are sorted by language.
+    sizes = docs.where("lang IS NOT NULL").groupBy("lang").count().collect()
+    if not sizes:
+        return None
+    n = F.create_map(*[F.lit(x) for row in sizes for x in row])[F.col("lang")]
+    rows = rows.where((F.col("mix") / 2.0**64 + 0.5) * n <= PRESAMPLE * per_language)
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("mix"))
     sample = rows.withColumn("nth", nth).where(F.col("nth") <= per_language).select("lang", "part").orderBy("lang", "part").toPandas()
     if sample.empty:

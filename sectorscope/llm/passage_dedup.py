@@ -8,10 +8,15 @@ are compared with one leader of their band first, so a large group of copies
 never becomes all its pairs; those unlike it are compared with one another in
 tiles of bounded size, which return only links that join something.  Linked
 paragraphs form components, of which only the first occurrence stays.
+
+A passage may also stand in the middle of unlike lines.  Windows of
+``WINDOW`` words, sampled so that equal passages of 50 words always have one
+in common, find these by equality.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.llm.graph import connected_components
-from sectorscope.llm.line_dedup import line_bitmaps, without_lines
-from sectorscope.llm.staging import sorted_groups, staged, tiled, wide_hash
+from sectorscope.llm.staging import ASCII_SPACE, sorted_groups, staged, tiled, wide_hash
 
+#: Words of the windows by which passages are found inside and across lines.
+WINDOW = 25
+WORD = re.compile(r"[^ \t-\r]+")
 #: Most paragraphs of one band that are compared in one piece.
 TILE = 256
 
@@ -33,20 +40,20 @@ def tuned_bands(similarity: float, recall: float = 0.999, rows: int = 4) -> int:
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
 
 
-def _signatures(words: list[list[bytes]], shingle: int, bands: int, rows: int) -> np.ndarray:
-    """Band hashes of paragraphs, which each have at least ``shingle`` words: one row each."""
-    sizes = np.array([len(w) for w in words])
-    hashes = np.array([xxhash.xxh64_intdigest(w) for ws in words for w in ws], np.uint64)
-    mixed = np.zeros(len(hashes) - shingle + 1, np.uint64)
-    for k in range(shingle):
+def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every run of ``size`` neighbouring word hashes."""
+    mixed = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for k in range(size):
         mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[k : k + len(mixed)]
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    inside = np.arange(len(mixed)) + shingle <= np.repeat(ends, sizes)[: len(mixed)]
-    mixed = mixed[inside]
-    first = starts - np.arange(len(sizes)) * (shingle - 1)
+    return mixed ^ mixed >> np.uint64(32)
+
+
+def _signatures(grams: np.ndarray, starts: np.ndarray, counts: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """Band hashes of paragraphs, one row each; a paragraph has the ``counts`` shingles from ``starts`` on."""
+    first = np.cumsum(counts) - counts
+    mixed = grams[np.arange(counts.sum()) + np.repeat(starts - first, counts)]
     rng = np.random.default_rng(3)
-    out = np.zeros((len(words), bands), np.uint64)
+    out = np.zeros((len(starts), bands), np.uint64)
     for band in range(bands):
         for _ in range(rows):
             odd, add = rng.integers(1, 1 << 63, 2, np.uint64)
@@ -56,29 +63,52 @@ def _signatures(words: list[list[bytes]], shingle: int, bands: int, rows: int) -
     return out
 
 
-def paragraphs(docs: DataFrame, min_words: int, shingle: int, bands: int, rows: int = 4) -> DataFrame:
-    """(doc_id, t1, t2, pos, node, n_words, bands, line) of every line with at least ``min_words`` words.
+def _samples(grams: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Places of the least gram among every ``size`` neighbouring ones of each text.
+
+    Texts that share ``2 * size - 1`` words in a row so share a sampled gram.
+    """
+    found = [starts[:0]]
+    for a, b in zip(starts.tolist(), ends.tolist()):
+        if (n := b - a - size + 1) > 0:
+            near = np.lib.stride_tricks.sliding_window_view(grams[a : a + n], min(size, n))
+            found.append(a + np.unique(np.arange(len(near)) + near.argmin(axis=1)))
+    return np.concatenate(found)
+
 
-    ``node`` hashes the words, with A-Z lower-cased; t1 and t2 hash the whole text.
+def paragraphs(docs: DataFrame, min_words: int, shingle: int, bands: int, window: int = WINDOW, rows: int = 4) -> DataFrame:
+    """(doc_id, t1, t2, pos, node, n_words, bands, line): lines of ``min_words`` or more words, and sampled windows.
+
+    ``pos`` is the number of the first word in the text, ``node`` hashes the
+    words, with A-Z lower-cased, and t1 and t2 hash the whole text.  Windows
+    have ``window`` words, wherever lines end, and null ``bands`` and ``line``.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for at in range(0, len(frame), 256):
-                part, found, words = frame.iloc[at : at + 256], [], []
+                part = frame.iloc[at : at + 256]
+                words, ends, lines = [], [0], []
                 for row, text in enumerate(part["text"]):
-                    for pos, line in enumerate((text or "").split("\n")):
+                    for line in (text or "").split("\n"):
                         if len(ws := line.encode().lower().split()) >= min_words:
-                            found.append((row, pos, xxhash.xxh64_intdigest(b" ".join(ws)), len(ws), line))
-                            words.append(ws)
-                if found:
-                    row, pos, node, n_words, line = zip(*found)
-                    own = part.iloc[list(row)]
-                    yield pd.DataFrame({
-                        "doc_id": own["doc_id"].to_numpy(), "t1": own["t1"].to_numpy(), "t2": own["t2"].to_numpy(), "pos": pos,
-                        "node": np.array(node, np.uint64).view(np.int64), "n_words": n_words,
-                        "bands": list(_signatures(words, shingle, bands, rows).view(np.int64)), "line": line,
-                    })
+                            lines.append((row, len(words), xxhash.xxh64_intdigest(b" ".join(ws)), len(ws), line))
+                        words += ws
+                    ends.append(len(words))
+                hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+                ends, own = np.array(ends), part[["doc_id", "t1", "t2"]]
+                if lines:
+                    row, first, node, n_words, line = zip(*lines)
+                    row, first, n_words = np.array(row), np.array(first), np.array(n_words)
+                    signatures = _signatures(_grams(hashes, shingle), first, n_words - shingle + 1, bands, rows)
+                    yield own.iloc[row].assign(
+                        pos=first - ends[row], node=np.array(node, np.uint64).view(np.int64), n_words=n_words,
+                        bands=list(signatures.view(np.int64)), line=line,
+                    )
+                grams = _grams(hashes, window)
+                if len(first := _samples(grams, ends[:-1], ends[1:], window)):
+                    row = np.searchsorted(ends, first, side="right") - 1
+                    yield own.iloc[row].assign(pos=first - ends[row], node=grams[first].view(np.int64), n_words=window, bands=None, line=None)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", *wide_hash("t", F.col("text"))).mapInPandas(
@@ -131,14 +161,26 @@ def _similar_links(classes: DataFrame, found: DataFrame, shingle: int, similarit
     return judged.where("alike").select("node", "leader").unionByName(others)
 
 
+def _repeated_windows(windows: DataFrame) -> DataFrame:
+    """Every occurrence of a window that stands in several documents; the smallest id keeps it."""
+    shared = windows.groupBy("node").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where("kept_doc_id < last")
+    return windows.join(shared, "node").select(
+        "doc_id", "t1", "t2", "pos", "n_words", "kept_doc_id", F.lit(None).cast("int").alias("kept_pos"),
+        (~F.col("doc_id").eqNullSafe(F.col("kept_doc_id"))).alias("removed"),
+    )
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 20, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
     """Every occurrence of a passage that repeats: doc_id, t1, t2, pos, n_words, kept_doc_id, kept_pos, removed.
 
-    ``pos`` is the line number from 0.  The occurrence in the smallest
-    document id, and there the first, is the kept one.  Null and empty texts
-    have no passage; null ids sort first.
+    ``pos`` is the number of the passage's first word in its text, from 0.
+    The occurrence in the smallest document id, and there the first, is the
+    kept one.  Windows inside or across lines have a null ``kept_pos``.  Null
+    and empty texts have no passage.  Null ids sort first for whole lines; a
+    window counts only documents with an id.
     """
-    found = staged(paragraphs(docs, max(min_words, shingle), shingle, tuned_bands(similarity)), "passages")
+    units = staged(paragraphs(docs, max(min_words, shingle), shingle, tuned_bands(similarity)), "passages")
+    found = units.where("line IS NOT NULL")
     classes = found.groupBy("node").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"), F.first("bands").alias("bands"))
     classes = staged(classes, "passage-classes")
     groups = connected_components(_similar_links(classes, found, shingle, similarity), "passage-components")
@@ -146,13 +188,36 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, shingle: int = 5, si
     known = known.withColumn("component", F.coalesce("component", "node"))
     kept = known.groupBy("component").agg(F.min("first").alias("kept"))
     place = F.struct("doc_id", "pos")
-    return found.select("doc_id", "t1", "t2", "pos", "n_words", "node").join(known.join(kept, "component").select("node", "kept"), "node").select(
+    lines = found.select("doc_id", "t1", "t2", "pos", "n_words", "node").join(known.join(kept, "component").select("node", "kept"), "node").select(
         "doc_id", "t1", "t2", "pos", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.pos").alias("kept_pos"),
         (~place.eqNullSafe(F.col("kept"))).alias("removed"),
     )
+    return lines.unionByName(_repeated_windows(units.where("line IS NULL").select("doc_id", "t1", "t2", "pos", "n_words", "node")))
+
+
+def without_words(text: str, first: list[int], counts: list[int]) -> str:
+    """``text`` without the words of some spans and the white space after them."""
+    starts = [m.start() for m in WORD.finditer(text)]
+    gone = np.zeros(len(starts), bool)
+    for a, n in zip(first, counts):
+        gone[a : a + n] = True
+    kept = text[: starts[0]] + "".join(text[a:b] for a, b, drop in zip(starts, [*starts[1:], len(text)], gone.tolist()) if not drop)
+    return kept.rstrip(ASCII_SPACE) if gone[-1] else kept
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 20, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``docs`` without repeated passages; all other columns, rows and lines stay."""
+    """``docs`` without repeated passages; all other columns, rows and words stay."""
+
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, first: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else without_words(t, a, n) for t, a, n in zip(text, first, counts)], dtype=object)
+
     removed = repeated_passages(docs, min_words, shingle, similarity).where("removed")
-    return without_lines(docs, line_bitmaps(removed)).select(*docs.columns)
+    spans = removed.groupBy("doc_id", "t1", "t2").agg(F.collect_set(F.struct("pos", "n_words")).alias("_spans")).select(
+        F.col("doc_id").alias("_id"), F.col("t1").alias("_t1"), F.col("t2").alias("_t2"), "_spans"
+    )
+    t1, t2 = wide_hash("t", F.col("text"))
+    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (t1 == F.col("_t1")) & (t2 == F.col("_t2")), "left")
+    touched = F.when(F.col("_spans").isNotNull(), F.col("text"))  # only these texts go to Python
+    left = joined.withColumn("_left", cut(touched, F.col("_spans.pos"), F.col("_spans.n_words")))
+    return left.select(*[F.coalesce("_left", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns])

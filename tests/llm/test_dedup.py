@@ -107,6 +107,30 @@ def test_repeated_passages_stay_once_and_other_text_is_untouched(documents):
     assert passage_dedup.repeated_passages(documents([])).count() == 0
 
 
+def test_passages_inside_and_across_lines_go_but_for_the_first_document(documents):
+    rng = random.Random(8)
+    words = prose(rng, 60).split()
+    texts = []
+    for _ in range(12):  # the passage starts and breaks at another word each time
+        broken, before, after = list(words), prose(rng, rng.randint(30, 90)), prose(rng, rng.randint(30, 90))
+        broken[rng.randint(1, 58)] += "\n"
+        texts.append(f"{before} {' '.join(broken)} {after}")
+    got = {r["doc_id"]: r["text"] for r in passage_dedup.drop_repeated_passages(documents([*enumerate(texts), (None, "a b"), (None, None)])).collect()}
+    assert got[0] == texts[0]
+    for i in range(1, 12):
+        before, left, now = texts[i].split(), got[i].split(), iter(texts[i].split())
+        assert 25 <= len(before) - len(left) <= 60
+        assert all(w in now for w in left)  # what stays keeps its order
+        assert set(before) - set(left) <= set(words)
+
+
+def test_words_of_spans_go_with_the_white_space_after_them():
+    text = " a  b\nc\td \n e"
+    assert passage_dedup.without_words(text, [1], [2]) == " a  d \n e"
+    assert passage_dedup.without_words(text, [0, 3], [2, 9]) == " c"
+    assert passage_dedup.without_words(text, [0], [5]) == ""
+
+
 def test_empty_tables(documents):
     none = documents([])
     assert simhash.near_duplicates(none, 4, 4).count() == 0

@@ -63,6 +63,15 @@ def _signatures(grams: np.ndarray, starts: np.ndarray, counts: np.ndarray, bands
     return out
 
 
+def _sliding(best: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The least or greatest (``best``) of every ``size`` neighbouring values."""
+    width = 1
+    while 2 * width <= size:
+        values = best(values[:-width], values[width:])
+        width *= 2
+    return best(values[: len(values) - size + width], values[size - width :])
+
+
 def _samples(grams: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Places of the least gram among every ``size`` neighbouring ones of each text.
 
@@ -71,8 +80,9 @@ def _samples(grams: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int)
     found = [starts[:0]]
     for a, b in zip(starts.tolist(), ends.tolist()):
         if (n := b - a - size + 1) > 0:
-            near = np.lib.stride_tricks.sliding_window_view(grams[a : a + n], min(size, n))
-            found.append(a + np.unique(np.arange(len(near)) + near.argmin(axis=1)))
+            near, own = min(size, n), grams[a : a + n]
+            least = np.pad(_sliding(np.minimum, own, near), near - 1)
+            found.append(a + np.flatnonzero(_sliding(np.maximum, least, near) == own))
     return np.concatenate(found)
 
 
@@ -164,7 +174,8 @@ def _similar_links(classes: DataFrame, found: DataFrame, shingle: int, similarit
 def _repeated_windows(windows: DataFrame) -> DataFrame:
     """Every occurrence of a window that stands in several documents; the smallest id keeps it."""
     shared = windows.groupBy("node").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where("kept_doc_id < last")
-    return windows.join(shared, "node").select(
+    # Written first: the join then knows its size, and a very common window can be split over tasks.
+    return windows.join(staged(shared.select("node", "kept_doc_id"), "passage-windows"), "node").select(
         "doc_id", "t1", "t2", "pos", "n_words", "kept_doc_id", F.lit(None).cast("int").alias("kept_pos"),
         (~F.col("doc_id").eqNullSafe(F.col("kept_doc_id"))).alias("removed"),
     )

@@ -129,10 +129,10 @@ def paragraphs(docs: DataFrame, min_words: int, shingle: int, bands: int, window
 def _shingles(lines: DataFrame, size: int) -> DataFrame:
     """(node, shingles): distinct hashes of each line's word shingles."""
     words = F.filter(F.split(F.lower("line"), "[ \\t-\\r]+"), lambda w: w != "")
-    one = lambda i: F.xxhash64(F.array_join(F.slice("words", i, size), " "))
+    one = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(size)])
     # A column of its own, so that the words are cut once for a line and not once for a shingle.
     cut = lines.select("node", words.alias("words"))
-    return cut.select("node", F.array_distinct(F.transform(F.sequence(F.lit(1), F.size("words") - size + 1), one)).alias("shingles"))
+    return cut.select("node", F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("words") - size), one)).alias("shingles"))
 
 
 def _links_in_cells(frames: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:

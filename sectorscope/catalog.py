@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.functions.signals import change_direction, is_overheated, signal_status
-from sectorscope.functions.text import fixed_decimals, signed_change_text
+from sectorscope.functions.text import fixed_decimals, signed_change_text, ticker_symbol
 from sectorscope.operators import fetch as fet
 from sectorscope.operators import history as hist
 from sectorscope.operators import quality as qual
@@ -127,6 +127,14 @@ def bars_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bars_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
+    """Bar history of each instrument code, found by the exchange symbol made from the code."""
+    codes = instruments(spark, folder).select("code", ticker_symbol("code").alias("symbol")).distinct()
+    current = latest_versions(bars(spark, folder).select("ticker", "trade_date", "close", "volume", "fetched_at"))
+    found = nan_prices_to_null(current).join(codes, F.col("ticker") == F.col("symbol"))
+    return found.select("code", "symbol", "trade_date", "close", "volume")
+
+
 def lookback_window(spark: SparkSession, folder: str) -> DataFrame:
     """Current bars of the two years ending on the as-of date."""
     b = bars(spark, folder)

@@ -118,6 +118,16 @@ FROM daily_bars b
 LEFT JOIN (SELECT ticker, min(code) AS code FROM instruments GROUP BY ticker) i ON b.ticker = i.ticker
 """
 
+BARS_BY_SYMBOL_SQL = """
+WITH newest AS (
+    SELECT DISTINCT ticker, trade_date, close, volume FROM daily_bars b
+    WHERE fetched_at = (SELECT max(fetched_at) FROM daily_bars o WHERE o.ticker = b.ticker AND o.trade_date = b.trade_date)
+)
+SELECT i.code, n.ticker AS symbol, n.trade_date,
+       CASE WHEN (CAST(n.close AS VARCHAR) ILIKE '%nan') THEN NULL ELSE n.close END AS close, n.volume
+FROM newest n JOIN (SELECT DISTINCT code FROM instruments) i ON n.ticker = i.code || '.T'
+"""
+
 LOOKBACK_WINDOW_SQL = f"""
 WITH {CURRENT_BARS}
 SELECT ticker, trade_date, open, high, low, close, volume, dividends, stock_splits

@@ -14,15 +14,18 @@ def shortest_decimal_text(col: Column | str) -> Column:
     """Shortest decimal text that reads back as the same double, e.g. 1.0, -0.82, 0.56.
 
     Spark's double-to-string cast already gives the shortest digits, but in
-    scientific notation for very small or very large magnitudes; those are
-    re-spelled in plain decimal through an exact decimal cast.
+    scientific notation for very small or very large magnitudes; there the
+    point moves within the digits of that text, so none is lost.
     """
     c = _c(col)
     text = c.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0"
-    )
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(text.contains("E"), plain).otherwise(text)
+    sign = F.when(c < 0, "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, r"([0-9.]+)E", 1), r"\.", ""), "0+$", "")
+    whole = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int") + 1  # digits before the point
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), digits)
+    fraction = F.when(F.length(digits) > whole, F.substr(digits, whole + 1)).otherwise("0")
+    large = F.concat(F.rpad(digits, whole, "0"), F.lit("."), fraction)
+    return F.when(text.contains("E"), F.concat(sign, F.when(whole <= 0, small).otherwise(large))).otherwise(text)
 
 
 def signed_change_text(col: Column | str = "change_pct") -> Column:

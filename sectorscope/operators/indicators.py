@@ -67,23 +67,6 @@ def rolling_stddev(col: str, key: str, n: int) -> Column:
     return full_frame(F.stddev_samp, col, key, n)
 
 
-def add_moving_averages(bars: DataFrame, key: str = "ticker") -> DataFrame:
-    cols = {f"ma_{n}": moving_average("close", key, n) for n in MA_WINDOWS}
-    cols["vol_ma_5"] = moving_average("volume", key, VOLUME_WINDOW)
-    return bars.withColumns(cols)
-
-
-def add_ma_deviation(bars: DataFrame, key: str = "ticker", windows: tuple[int, ...] = DEV_WINDOWS) -> DataFrame:
-    """dev_n = (close - ma_n) / ma_n * 100, unrounded; NULL when close or ma_n is NULL."""
-    out = bars
-    for n in windows:
-        if f"ma_{n}" not in out.columns:
-            out = out.withColumn(f"ma_{n}", moving_average("close", key, n))
-    return out.withColumns(
-        {f"dev_{n}": F.try_divide(F.col("close") - F.col(f"ma_{n}"), F.col(f"ma_{n}")) * F.lit(100.0) for n in windows}
-    )
-
-
 def add_price_delta(bars: DataFrame, key: str = "ticker") -> DataFrame:
     """delta = close minus the previous row's close; NULL on the first row or a NULL close."""
     return bars.withColumn("delta", F.col("close") - F.lag("close").over(series_window(key)))
@@ -116,40 +99,11 @@ def rsi_expr(avg_gain: Column | str = "avg_gain", avg_loss: Column | str = "avg_
     return F.when(l > 0, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / l)).when((l == 0) & (g > 0), F.lit(100.0))
 
 
-def add_bollinger(bars: DataFrame, key: str = "ticker", n: int = BB_WINDOW, k: float = BB_WIDTH) -> DataFrame:
-    """Bands ``ma_n ± k * sd_n`` and the unclamped %B; a zero-width band gives %B 0."""
-    mid = f"ma_{n}"
-    out = bars
-    if mid not in out.columns:
-        out = out.withColumn(mid, moving_average("close", key, n))
-    out = out.withColumn(f"sd_{n}", rolling_stddev("close", key, n))
-    out = out.withColumns(
-        {
-            "bb_mid": F.col(mid),
-            "bb_upper": F.col(mid) + F.lit(k) * F.col(f"sd_{n}"),
-            "bb_lower": F.col(mid) - F.lit(k) * F.col(f"sd_{n}"),
-        }
-    )
-    width = F.col("bb_upper") - F.col("bb_lower")
-    pct_b = (
-        F.when(F.col("close").isNull() | width.isNull(), F.lit(None).cast("double"))
-        .when(width == 0, F.lit(0.0))
-        .otherwise(F.try_divide(F.col("close") - F.col("bb_lower"), width))
-    )
-    return out.withColumn("pct_b", pct_b)
-
-
 def volume_ratio_expr(volume: str = "volume", mean: str = "vol_ma_5") -> Column:
     """Volume over its rolling mean, today included; a zero mean gives 0."""
     return F.when(F.col(mean) == 0, F.lit(0.0)).otherwise(F.try_divide(F.col(volume).cast("double"), F.col(mean)))
 
 
-def change_pct_expr(key: str = "ticker") -> Column:
-    """(close / previous close - 1) * 100; a NULL is not bridged from an older close."""
-    prev = F.lag("close").over(series_window(key))
-    return (F.try_divide(F.col("close"), prev) - F.lit(1.0)) * F.lit(100.0)
-
-
 def technical_indicators(bars: DataFrame, key: str = "ticker") -> DataFrame:
     """Add every indicator column to a table of current bars, keeping every row.
 

@@ -12,6 +12,7 @@ CHECKED = [
     ("todays_signals", C.todays_signals, S.TODAYS_SIGNALS_SQL),
     ("instrument_universe", C.instrument_universe, S.INSTRUMENT_UNIVERSE_SQL),
     ("bars_scan", C.bars_scan, S.BARS_SCAN_SQL),
+    ("bars_by_symbol", C.bars_by_symbol, S.BARS_BY_SYMBOL_SQL),
     ("lookback_window", C.lookback_window, S.LOOKBACK_WINDOW_SQL),
     ("technical_indicators", C.technical_indicators_all, S.TECHNICAL_INDICATORS_SQL),
     ("moving_averages", C.moving_averages, S.MOVING_AVERAGES_SQL),

@@ -128,3 +128,14 @@ def test_ticker_symbol_and_union(spark):
     df = spark.createDataFrame([("1617",), ("1633",)], "code string")
     assert [r.t for r in df.select(ticker_symbol("code").alias("t")).collect()] == ["1617.T", "1633.T"]
     assert union_series(df, df, df.limit(1)).count() == 5
+
+
+def test_shortest_decimal_text_keeps_every_digit(spark):
+    from sectorscope.functions.text import shortest_decimal_text
+
+    texts = {
+        1e-19: "0.0000000000000000001", 1.2345678901234568e-05: "0.000012345678901234568", -2.5e-4: "-0.00025",
+        1.0: "1.0", -0.82: "-0.82", 12345678.912: "12345678.912", -1e7: "-10000000.0", 1.5e20: "150000000000000000000.0", 0.0: "0.0",
+    }
+    df = spark.createDataFrame([(x,) for x in texts] + [(None,)], "x double")
+    assert [r.t for r in df.select(shortest_decimal_text("x").alias("t")).collect()] == [*texts.values(), None]

@@ -5,8 +5,9 @@ merged first.  MinHash signatures over word shingles are cut into bands, tuned
 so that paragraphs of the wanted similarity almost surely share one; sharing a
 band makes a candidate, and the exact Jaccard similarity decides.  Candidates
 are compared with one leader of their band first, so a large group of copies
-never becomes all its pairs; those unlike it are compared with one another in
-tiles of bounded size, which return only links that join something.  Linked
+never becomes all its pairs.  Those that no such link joins to their leader
+are compared with every paragraph of the band, in tiles of bounded size, which
+return only links that join something.  Linked
 paragraphs form components, of which only the first occurrence stays.
 
 A passage may also stand in the middle of unlike lines.  Windows of
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.llm.graph import connected_components
-from sectorscope.llm.staging import ASCII_SPACE, sorted_groups, staged, tiled, wide_hash
+from sectorscope.llm.staging import ASCII_SPACE, sorted_groups, staged, wide_hash
 
 #: Words of the windows by which passages are found inside and across lines.
 WINDOW = 25
@@ -136,23 +137,41 @@ def _shingles(lines: DataFrame, size: int) -> DataFrame:
 
 
 def _links_in_cells(frames: Iterator[pd.DataFrame], similarity: float) -> Iterator[pd.DataFrame]:
-    """Compare the paragraphs of each cell, but for pairs that earlier links of the cell already join."""
+    """Compare the apart paragraphs of each cell with its members, but for pairs that are already joined."""
     for cell in sorted_groups(frames, ["key", "i", "j"]):
-        nodes, side, found = cell["node"].tolist(), cell["side"].tolist(), []
-        sets, group = [set(x.tolist()) for x in cell["shingles"]], list(range(len(nodes)))
-        for b in range(len(nodes)):
-            for a in range(b):
-                small, large = sorted((len(sets[a]), len(sets[b])))
-                if group[a] == group[b] or side[a] == side[b] != 2 or small < similarity * large:
+        nodes, group, found = cell["node"].to_numpy(), cell["component"].to_numpy().copy(), []
+        sets, sizes = [set(x.tolist()) for x in cell["shingles"]], cell["shingles"].map(len).to_numpy()
+        side = cell["side"].to_numpy()
+        for b in np.flatnonzero(side == 2).tolist():
+            fits = np.minimum(sizes, sizes[b]) >= similarity * np.maximum(sizes, sizes[b])
+            fits &= (side == 0) | (side == 1) & (nodes < nodes[b])  # two apart ones meet twice
+            for a in np.flatnonzero(fits & (group != group[b])).tolist():
+                if group[a] == group[b]:
                     continue
                 common = len(sets[a] & sets[b])
-                if common >= similarity * (small + large - common):
+                if common >= similarity * (len(sets[a]) + len(sets[b]) - common):
                     found.append((nodes[a], nodes[b]))
-                    group = [group[a] if g == group[b] else g for g in group]
+                    group[group == group[b]] = group[a]
         if found:
             yield pd.DataFrame(found, columns=["node", "leader"])
 
 
+def _cells(rows: DataFrame) -> DataFrame:
+    """(key, i, j, side, node, component): each band's paragraphs that are apart from its leader, and all its members.
+
+    Every apart paragraph meets every member of its band in one cell.  ``side``
+    is 2 for the apart ones, and for members 1 if they are apart too, else 0.
+    """
+    far = F.col("component") != F.col("of_leader")
+    sizes = rows.groupBy("key").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.ceil(F.count_if(far) / TILE).cast("int").alias("far_tiles"))
+    dealt = rows.join(staged(sizes.where("far_tiles > 0"), "passage-bands"), "key")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    apart = dealt.where(far).select("key", own("far_tiles").alias("i"), every("tiles").alias("j"), F.lit(2).alias("side"), "node", "component")
+    members = dealt.select("key", every("far_tiles").alias("i"), own("tiles").alias("j"), far.cast("int").alias("side"), "node", "component")
+    return apart.unionByName(members)
+
+
 def _similar_links(classes: DataFrame, found: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """(node, leader) links that join what pairs of similar paragraphs with a common band join."""
     rows = classes.select("node", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("key"), "node")
@@ -164,11 +183,17 @@ def _similar_links(classes: DataFrame, found: DataFrame, shingle: int, similarit
     both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("shingles").alias("others")), "leader")
     common = F.size(F.array_intersect("shingles", "others"))
     judged = staged(both.select("node", "leader", (common >= similarity * (F.size("shingles") + F.size("others") - common)).alias("alike")), "passage-pairs")
-    rest = staged(rows.join(judged.where("NOT alike"), ["node", "leader"]).select("key", "node"), "passage-rest")
-    cells = tiled(rest, rest.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), ["key"], TILE, F.col("node"))
-    dealt = cells.join(texts, "node").select("key", "i", "j", "side", "node", "shingles").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-    others = dealt.mapInPandas(lambda frames: _links_in_cells(frames, similarity), "node long, leader long")
-    return judged.where("alike").select("node", "leader").unionByName(others)
+    alike = judged.where("alike").select("node", "leader")
+    groups = connected_components(alike, "passage-groups")
+    of = lambda c, name: groups.select(F.col("node").alias(c), F.col("component").alias(f"_{name}"))
+    known = rows.join(of("node", "own"), "node", "left").join(of("leader", "other"), "leader", "left").select(
+        "key", "node", F.coalesce("_own", "node").alias("component"), F.coalesce("_other", "leader").alias("of_leader")
+    )
+    dealt = _cells(staged(known, "passage-members")).join(texts, "node").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    others = dealt.select("key", "i", "j", "side", "node", "component", "shingles").mapInPandas(
+        lambda frames: _links_in_cells(frames, similarity), "node long, leader long"
+    )
+    return alike.unionByName(others)
 
 
 def _repeated_windows(windows: DataFrame) -> DataFrame:

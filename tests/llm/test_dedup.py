@@ -107,6 +107,19 @@ def test_repeated_passages_stay_once_and_other_text_is_untouched(documents):
     assert passage_dedup.repeated_passages(documents([])).count() == 0
 
 
+def test_copies_that_resemble_only_the_original_are_one_group(documents):
+    rng = random.Random(5)
+    words = prose(rng, 100).split()
+    texts = [" ".join(words)]
+    for i in range(100):  # each copy differs from the original at its own two words
+        copy = list(words)
+        for at in rng.sample(range(100), 2):
+            copy[at] = f"changed{i}"
+        texts.append(" ".join(copy))
+    got = passage_dedup.repeated_passages(documents([*enumerate(texts)])).where("kept_pos IS NOT NULL").collect()
+    assert sorted((r["doc_id"], r["kept_doc_id"], r["removed"]) for r in got) == [(i, 0, i > 0) for i in range(101)]
+
+
 def test_passages_inside_and_across_lines_go_but_for_the_first_document(documents):
     rng = random.Random(8)
     words = prose(rng, 60).split()

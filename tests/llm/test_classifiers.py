@@ -59,6 +59,22 @@ def test_licence_notices(documents):
     ]
 
 
+def test_close_relatives_of_a_licence_get_their_own_name(documents):
+    header = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    notices = [
+        ("AGPL-3.0", header.format("program", ":", "Affero General", ",", "3")), ("GPL-2.0", header.format("program", ";", "General", ";", "2")),
+        ("GPL-3.0", header.format("program", ":", "General", ",", "3")), ("LGPL-2.1", header.format("library", ";", "Lesser General", ";", "2.1")),
+        ("LGPL-3.0", header.format("library", ":", "Lesser General", ",", "3")),
+        ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+        ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+        ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+        ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+        ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ]
+    got = license_scan.license_notices(documents([(i, text) for i, (_, text) in enumerate(notices)])).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
 def test_pruning_loses_no_match(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     import re

@@ -20,9 +20,13 @@ from sectorscope.session import table_path
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose text is in one of the languages learned from the labelled ones.
 
-    Documents without a letter have no language and go.
+    Documents without a letter have no language and go.  If no document is
+    labelled there is nothing to learn from, and all that have a letter stay.
     """
-    found = language.identify(docs, language.train(docs))
+    net = language.train(docs)
+    if net is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, net)
     return found.where("lang_pred <> 'und'").select(*docs.columns)
 
 

@@ -36,10 +36,8 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BITS)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates, that of the smallest id."""
+    return simhash.first_of_each_group(docs, SHINGLE_WORDS, MAX_BITS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

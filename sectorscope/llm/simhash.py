@@ -16,11 +16,11 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.llm.graph import connected_components
-from sectorscope.llm.staging import staged, tiled
+from sectorscope.llm.staging import staged, tiled, wide_hash
 
 SEED = 42
 #: Most fingerprints of one bucket that are compared in one piece.
@@ -51,14 +51,14 @@ def fingerprint(text: str | None, words_per_shingle: int) -> int:
     return int(np.packbits(counts * 2 > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words_per_shingle: int) -> DataFrame:
-    """(doc_id, fingerprint bigint) for every row; the bigint holds the 64 bits as they are."""
+def fingerprints(docs: DataFrame, words_per_shingle: int, *others: Column) -> DataFrame:
+    """(doc_id, ``others``, fingerprint bigint) for every row; the bigint holds the 64 bits as they are."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, words_per_shingle) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", simhash("text").alias("fingerprint"))
+    return docs.select("doc_id", *others, simhash("text").alias("fingerprint"))
 
 
 def _block_pairs(max_distance: int) -> list[int]:
@@ -143,6 +143,17 @@ def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
     return dealt.mapInPandas(lambda frames: _compare(frames, max_distance), "a long, b long")
 
 
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, component, component_id): the group of each fingerprint and the smallest document id in it."""
+    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "simhash-distinct")
+    groups = connected_components(close_links(distinct.select("fingerprint"), max_distance), "simhash-components")
+    known = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+    least = known.groupBy("component").agg(F.min("least").alias("component_id"))
+    return known.join(least, "component").select("fingerprint", "component", "component_id")
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int, max_distance: int) -> DataFrame:
     """(doc_id, fingerprint bigint, component_id) for every row of ``docs``.
 
@@ -153,11 +164,26 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int, max_distance: int)
     id.  Repeated rows stay repeated.
     """
     prints = staged(fingerprints(docs, words_per_shingle), "simhash-fingerprints")
-    distinct = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "simhash-distinct")
-    groups = connected_components(close_links(distinct.select("fingerprint"), max_distance), "simhash-components")
-    known = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    least = known.groupBy("component").agg(F.min("least").alias("component_id"))
-    member = known.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(member, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_groups(prints, max_distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def first_of_each_group(docs: DataFrame, words_per_shingle: int, max_distance: int) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: that of the smallest id, null ids last.
+
+    Of several texts with that id the one with the smallest hash stays, and of
+    repeated rows one.
+    """
+    prints = staged(fingerprints(docs, words_per_shingle, *wide_hash("t", F.col("text"))), "simhash-fingerprints")
+    rows = prints.join(_groups(prints, max_distance), "fingerprint").groupBy("component", "doc_id", "t1", "t2").agg(F.count("*").alias("n"))
+    place = F.struct(F.col("doc_id").isNull().alias("_last"), F.col("doc_id").alias("_id"), F.col("t1").alias("_t1"), F.col("t2").alias("_t2"), F.col("n").alias("_n"))
+    first = staged(rows.groupBy("component").agg(F.min(place).alias("first")).select("first.*"), "simhash-first")
+    t1, t2 = wide_hash("t", F.col("text"))
+
+    def of(places: DataFrame) -> DataFrame:
+        return docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id")) & (t1 == F.col("_t1")) & (t2 == F.col("_t2")))
+
+    repeated = first.where("_n > 1")
+    if repeated.isEmpty():
+        return of(first).select(*docs.columns)
+    # Only rows that repeat are shuffled with their texts.
+    return of(first.where("_n = 1")).unionByName(of(repeated).dropDuplicates(["_id", "_t1", "_t2"])).select(*docs.columns)

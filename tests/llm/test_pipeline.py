@@ -1,10 +1,22 @@
 """Stages of the corpus pipeline on small made-up rows."""
 
+import random
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.llm.test_dedup import prose
 
 
 def test_unlabelled_documents_with_a_letter_stay(spark, documents):
     docs = documents([(1, "some words"), (2, "12 34"), (3, None), (4, "é")]).withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
+
+
+def test_one_row_of_each_group_stays(spark, documents):
+    rng = random.Random(6)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, c), (None, c), (2, d)]  # ids and texts repeat
+    kept = corpus_pipeline.one_of_each_group(spark, documents(rows), "")
+    assert kept.columns == ["doc_id", "text", "length"]
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, a), (None, b), (3, c), (2, d)} and kept.count() == 4

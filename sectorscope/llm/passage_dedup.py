@@ -196,11 +196,32 @@ def _similar_links(classes: DataFrame, found: DataFrame, shingle: int, similarit
     return alike.unionByName(others)
 
 
-def _repeated_windows(windows: DataFrame) -> DataFrame:
-    """Every occurrence of a window that stands in several documents; the smallest id keeps it."""
-    shared = windows.groupBy("node").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where("kept_doc_id < last")
-    # Written first: the join then knows its size, and a very common window can be split over tasks.
-    return windows.join(staged(shared.select("node", "kept_doc_id"), "passage-windows"), "node").select(
+def _spans(rows: DataFrame) -> DataFrame:
+    """(_id, _t1, _t2, _spans): the passages of each text, as (pos, n_words)."""
+    return rows.groupBy(F.col("doc_id").alias("_id"), F.col("t1").alias("_t1"), F.col("t2").alias("_t2")).agg(
+        F.collect_set(F.struct("pos", "n_words")).alias("_spans")
+    )
+
+
+def _repeated_windows(windows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Occurrences of windows that stand in several documents; the smallest id keeps it.
+
+    Windows that overlap one of ``lines``, which are removed, do not count:
+    what is kept there would be lost.
+    """
+
+    def shared(places: DataFrame) -> DataFrame:
+        ends = places.groupBy("node").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where("kept_doc_id < last")
+        # Written first: the join then knows its size, and a very common window can be split over tasks.
+        return places.join(staged(ends.select("node", "kept_doc_id"), "passage-windows"), "node")
+
+    gone = staged(_spans(lines), "passage-lines")
+    overlap = F.exists("_spans", lambda x: (x["pos"] < F.col("pos") + F.col("n_words")) & (F.col("pos") < x["pos"] + x["n_words"]))
+    places = shared(windows).drop("kept_doc_id").join(
+        gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("t1") == F.col("_t1")) & (F.col("t2") == F.col("_t2")), "left"
+    )
+    left = staged(places.where(~F.coalesce(overlap, F.lit(False))).select(*windows.columns), "passage-places")
+    return shared(left).select(
         "doc_id", "t1", "t2", "pos", "n_words", "kept_doc_id", F.lit(None).cast("int").alias("kept_pos"),
         (~F.col("doc_id").eqNullSafe(F.col("kept_doc_id"))).alias("removed"),
     )
@@ -211,7 +232,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, shingle: int = 5, si
 
     ``pos`` is the number of the passage's first word in its text, from 0.
     The occurrence in the smallest document id, and there the first, is the
-    kept one.  Windows inside or across lines have a null ``kept_pos``.  Null
+    kept one.  Windows inside or across lines have a null ``kept_pos``; those
+    that overlap a removed line are not listed.  Null
     and empty texts have no passage.  Null ids sort first for whole lines; a
     window counts only documents with an id.
     """
@@ -228,7 +250,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, shingle: int = 5, si
         "doc_id", "t1", "t2", "pos", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.pos").alias("kept_pos"),
         (~place.eqNullSafe(F.col("kept"))).alias("removed"),
     )
-    return lines.unionByName(_repeated_windows(units.where("line IS NULL").select("doc_id", "t1", "t2", "pos", "n_words", "node")))
+    lines = staged(lines, "passage-repeats")
+    windows = units.where("line IS NULL").select("doc_id", "t1", "t2", "pos", "n_words", "node")
+    return lines.unionByName(_repeated_windows(windows, lines.where("removed")))
 
 
 def without_words(text: str, first: list[int], counts: list[int]) -> str:
@@ -248,10 +272,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20, shingle: int =
     def cut(text: pd.Series, first: pd.Series, counts: pd.Series) -> pd.Series:
         return pd.Series([None if t is None else without_words(t, a, n) for t, a, n in zip(text, first, counts)], dtype=object)
 
-    removed = repeated_passages(docs, min_words, shingle, similarity).where("removed")
-    spans = removed.groupBy("doc_id", "t1", "t2").agg(F.collect_set(F.struct("pos", "n_words")).alias("_spans")).select(
-        F.col("doc_id").alias("_id"), F.col("t1").alias("_t1"), F.col("t2").alias("_t2"), "_spans"
-    )
+    spans = _spans(repeated_passages(docs, min_words, shingle, similarity).where("removed"))
     t1, t2 = wide_hash("t", F.col("text"))
     joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (t1 == F.col("_t1")) & (t2 == F.col("_t2")), "left")
     touched = F.when(F.col("_spans").isNotNull(), F.col("text"))  # only these texts go to Python

@@ -137,6 +137,14 @@ def test_passages_inside_and_across_lines_go_but_for_the_first_document(document
         assert set(before) - set(left) <= set(words)
 
 
+def test_a_passage_stays_where_its_line_stays(documents):
+    rng = random.Random(9)
+    line, passage = prose(rng, 300), prose(rng, 60)
+    texts = [line, f"{line} {passage}", f"{prose(rng, 90)} {passage} {prose(rng, 90)}"]
+    got = {r["doc_id"]: r["text"] for r in passage_dedup.drop_repeated_passages(documents([*enumerate(texts)])).collect()}
+    assert got == {0: texts[0], 1: "", 2: texts[2]}
+
+
 def test_words_of_spans_go_with_the_white_space_after_them():
     text = " a  b\nc\td \n e"
     assert passage_dedup.without_words(text, [1], [2]) == " a  d \n e"

@@ -6,7 +6,10 @@ hash: the nearest corner of a cross-polytope.  Each table rotates anew.  A
 query probes the corners nearest to it in every table, and all vectors found
 there are ranked by their exact inner product.  Vectors need not have unit
 length: one more coordinate lifts them onto a sphere on which the nearest
-direction has the largest inner product.
+direction has the largest inner product.  That coordinate would drown vectors
+much shorter than the sphere's radius, so vectors of similar norm share a
+sphere and every query searches all of them.  A query that finds too few
+vectors is compared with all.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from sectorscope.llm.staging import staged
 
 #: Most vectors and most queries of one corner that are compared in one task.
 BLOCK, QUERY_BLOCK = 20_000, 5_000
+#: Ratio of the greatest to the least norm on one sphere.
+NORM_STEP = 1.2
 
 
 class Rotations:
@@ -84,6 +89,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 6,
     ids but its own; ties go to the smaller id, repeated ids count once, and
     rows with a null id take no part.  Vectors of another length than the
     longest take no part either.  ``tables`` and ``probes`` set the recall.
+    A query has fewer than ``k`` rows only if there are fewer other ids.
     """
     rows = staged(
         vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
@@ -91,9 +97,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 6,
         "search-vectors",
     )
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))
-    width, longest = rows.agg(F.max(F.size("vector")), F.max(norm)).first()
-    if not width:
+    rows = rows.withColumn("band", F.round(F.log(norm) / float(np.log(NORM_STEP))).cast("int"))
+    norms_of = rows.groupBy(F.size("vector"), "band").agg(F.max(norm)).collect()
+    if not norms_of:
         return rows.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score")
+    width = max(size for size, _, _ in norms_of)
+    longest = {band: norm for size, band, norm in norms_of if size == width}
     rows = rows.where(F.size("vector") == width)
     rotations = Rotations(width + 1, tables)
     probes = min(probes, 2 * rotations.size)  # short vectors have fewer corners
@@ -105,30 +114,45 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = 6,
                     part = frame.iloc[at : at + 2048]
                     x = np.stack(part["vector"])
                     norms = np.linalg.norm(x, axis=1, keepdims=True)
-                    lift = np.zeros_like(norms) if query else np.sqrt(np.maximum(0, 1 - (norms / longest) ** 2))
-                    unit = np.hstack([x / (norms if query else longest), lift])
+                    radius = norms if query else part["band"].map(longest).to_numpy()[:, None]
+                    lift = np.sqrt(np.maximum(0, 1 - (norms / radius) ** 2))
+                    unit = np.hstack([x / radius, lift])
                     for table in range(tables):
                         corner = rotations.corners(unit, table, probes)
                         yield pd.DataFrame({
-                            "bucket": corner.ravel() + table * 2 * rotations.size,
+                            "bucket": corner.ravel() + table * 2 * rotations.size, "band": part["band"].repeat(probes).to_numpy(),
                             "id": part["vec_id"].repeat(probes).to_numpy(), "vector": part["vector"].repeat(probes).to_numpy(),
                         })
 
         return run
 
-    kind = "bucket int, id long, vector array<double>"
-    base = rows.select("vec_id", "vector").mapInPandas(hashed(1, False), kind)
-    asked = rows.where("is_query").select("vec_id", "vector").mapInPandas(hashed(probes, True), kind)
-    # One row for each corner of each table, a number fixed by the parameters.
+    kind = "bucket int, band int, id long, vector array<double>"
+    base = rows.select("vec_id", "vector", "band").mapInPandas(hashed(1, False), kind)
+    asked = rows.where("is_query").select("vec_id", "vector", "band").mapInPandas(hashed(probes, True), kind).drop("band")
+    found = staged(_ranked(base, asked, k), "search-found")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = staged(rows.where("is_query").join(full, "vec_id", "left_anti").select("vec_id", "vector"), "search-short")
+    if short.isEmpty():
+        return found
+    one = [F.lit(0).alias("bucket"), F.col("vec_id").alias("id"), "vector"]
+    return found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(
+        _ranked(rows.select(*one, F.lit(0).alias("band")), short.select(*one), k)
+    )
+
+
+def _ranked(base: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): the best of ``base`` (bucket, band, id, vector) in the buckets of ``asked`` (bucket, id, vector)."""
+    # One row for each corner of each table and band of norms.
     blocks = F.broadcast(
-        base.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+        base.groupBy("bucket", "band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
         .join(asked.groupBy("bucket").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("query_blocks")), "bucket")
     )
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     one = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    keys = ["bucket", "b", "q"]
-    base = base.join(blocks, "bucket").select("bucket", "id", "vector", one("blocks").alias("b"), every("query_blocks").alias("q"))
-    asked = asked.join(blocks, "bucket").select("bucket", "id", "vector", every("blocks").alias("b"), one("query_blocks").alias("q"))
+    keys = ["bucket", "band", "b", "q"]
+    base = base.join(blocks, ["bucket", "band"]).select("bucket", "band", "id", "vector", one("blocks").alias("b"), every("query_blocks").alias("q"))
+    band = F.col("band").alias("band")  # a column of its own, as that of ``blocks`` comes from ``base``
+    asked = asked.join(blocks, "bucket").select("bucket", band, "id", "vector", every("blocks").alias("b"), one("query_blocks").alias("q"))
 
     def lists(query: np.ndarray, ids: list, scores: list) -> pd.DataFrame:
         return pd.DataFrame({"query_id": query, "ids": pd.Series(ids, dtype=object), "scores": pd.Series(scores, dtype=object)})

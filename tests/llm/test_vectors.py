@@ -44,6 +44,23 @@ def test_search_where_a_query_meets_only_itself(spark):
     assert {r["query_id"] for r in ann_search.nearest(few, F.lit(True), probes=256).collect()} == set(range(8))
 
 
+def test_search_with_one_long_vector_and_with_few_vectors(spark):
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[7] *= 100
+    x = x.astype(np.float32)
+    table = lambda n: spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x[:n])], KIND)
+    got = ann_search.nearest(table(3000), F.col("vec_id") % 20 == 0).collect()
+    scores = x.astype(float) @ x.T.astype(float)
+    np.fill_diagonal(scores, -np.inf)
+    bar = np.sort(scores, axis=1)[:, -20]
+    assert len(got) == 150 * 20
+    assert sum(r["score"] >= bar[r["query_id"]] - 1e-9 for r in got) >= 0.9 * len(got)
+    few = ann_search.nearest(table(21), F.lit(True)).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in few} == {(a, b) for a in range(21) for b in range(21) if a != b} and len(few) == 420
+
+
 def test_links_and_groups_equal_brute_force(spark, clustered):
     x, label = clustered
     rows = spark.createDataFrame([(i, v.tolist(), int(label[i])) for i, v in enumerate(x)] + [(9000, x[0].tolist(), None)] + ODD, KIND)

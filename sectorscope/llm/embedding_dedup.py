@@ -4,10 +4,12 @@ Equal vectors are merged first.  A neighbour graph starts from vectors that
 are close in a few orders of cross-polytope hashes.  Rounds of local joins
 then compare the neighbours of each vector with one another, since a
 neighbour's neighbour is likely a neighbour, until hardly any list improves.
-An audit compares a few vectors with all others; if links are missing, lists
-double in length and the descent goes on.  Vectors whose lists are full of
-links have more links than the list can hold, so at the end every component
-is compared within itself, tile by tile, and only counts leave the tasks.
+Vectors whose lists are full of links may have more than the list can hold.
+A link that no list holds joins two of them, so they are compared with one
+another, tile by tile, and links between components leave the tasks.  An audit
+compares a few of the other vectors with all; if one of them misses a link,
+lists double in length and the descent goes on.  At the end every component is
+compared within itself, and only counts leave the tasks.
 """
 
 from __future__ import annotations
@@ -97,19 +99,38 @@ def _local_joins(lists: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     return dealt.select("hub", "share", "id", "unit").mapInPandas(compare, "a long, b long, near double")
 
 
-def _audit(vectors: DataFrame, threshold: float) -> DataFrame:
-    """All links (a, b) of up to ``AUDITED`` vectors, chosen by a hash of their ids."""
-    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "label", "unit").toPandas()
+def _audit(vectors: DataFrame, full: DataFrame, threshold: float, k: int) -> DataFrame:
+    """All links (a, b, near) of up to ``AUDITED`` vectors not in ``full``, chosen by a hash of their ids and ``k``."""
+    chosen = vectors.join(full, "id", "left_anti").orderBy(F.xxhash64("id", F.lit(k)), "id").limit(AUDITED).select("id", "label", "unit").toPandas()
+    if chosen.empty:
+        return vectors.sparkSession.createDataFrame([], "a long, b long, near double")
     sample = vectors.sparkSession.sparkContext.broadcast((chosen["id"].to_numpy(), chosen["label"].to_numpy(), np.stack(chosen["unit"])))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, labels, units = sample.value
         for frame in frames:
-            near = np.stack(frame["unit"]) @ units.T >= threshold
-            row, col = np.nonzero(near & (frame["label"].to_numpy()[:, None] == labels[None, :]))
-            yield pd.DataFrame({"a": ids[col], "b": frame["id"].to_numpy()[row]}).query("a != b")
+            near = np.stack(frame["unit"]) @ units.T
+            row, col = np.nonzero((near >= threshold) & (frame["label"].to_numpy()[:, None] == labels[None, :]))
+            yield pd.DataFrame({"a": ids[col], "b": frame["id"].to_numpy()[row], "near": near[row, col]}).query("a != b")
 
-    return vectors.select("id", "label", "unit").mapInPandas(compare, "a long, b long")
+    return vectors.select("id", "label", "unit").mapInPandas(compare, "a long, b long, near double")
+
+
+def _links_between(vectors: DataFrame, components: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+    """(a, b) components that a link between two vectors of ``full`` joins."""
+    members = full.join(vectors.select("id", "label", "unit"), "id").join(components.withColumnRenamed("node", "id"), "id")
+    several = members.groupBy("label").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+    cells = tiled(members, several.where("least < most"), ["label"], TILE, F.col("id"))
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in sorted_groups(frames, ["label", "i", "j"]):
+            own, side, x = group["component"].to_numpy(), group["side"].to_numpy(), np.stack(group["unit"])
+            left, right = own[side != 1], own[side != 0]
+            a, b = np.nonzero((x[side != 1] @ x[side != 0].T >= threshold) & (left[:, None] != right[None, :]))
+            yield pd.DataFrame({"a": left[a], "b": right[b]}).drop_duplicates()
+
+    dealt = cells.repartition("label", "i", "j").sortWithinPartitions("label", "i", "j")
+    return dealt.select("label", "i", "j", "side", "component", "unit").mapInPandas(compare, "a long, b long")
 
 
 def _counts(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
@@ -162,16 +183,20 @@ def near_duplicates(rows: DataFrame, threshold: float = 0.93, neighbours: int =
             lists = staged(_longest_lists(lists.unionByName(_local_joins(lists, vectors, k)), k), "dedup-lists")
         edges = lists.where(F.col("near") >= threshold).select("a", "b")
         components = connected_components(edges, "dedup-components")
-        audit = staged(_audit(vectors, threshold), "dedup-audit")
+        length = lists.groupBy(F.col("a").alias("id")).agg(F.count("*").alias("n"), F.min("near").alias("last"))
+        full = staged(length.where((F.col("n") >= k) & (F.col("last") >= threshold)).select("id"), "dedup-full")
+        audit = staged(_audit(vectors, full, threshold, k), "dedup-audit")
         end = lambda c: components.select(F.col("node").alias(c), F.col("component").alias(f"of_{c}"))
-        checked = audit.join(end("a"), "a", "left").join(end("b"), "b", "left").agg(
-            F.count("*"), F.coalesce(F.sum((F.col("of_a") == F.col("of_b")).cast("long")), F.lit(0))
+        whole = F.min(F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("int")).alias("whole")
+        checked = audit.join(end("a"), "a", "left").join(end("b"), "b", "left").groupBy("a").agg(whole).agg(
+            F.count("*"), F.coalesce(F.sum("whole"), F.lit(0))
         ).first()
-        if checked[1] >= recall * checked[0] or k >= 16 * neighbours:
+        if checked[1] >= recall * checked[0]:
             break
         k *= 2
-        extra = audit.select("a", "b", F.lit(1.0).alias("near"))
-        lists = staged(_longest_lists(lists.unionByName(extra), k), "dedup-lists")
+        lists = staged(_longest_lists(lists.unionByName(audit), k), "dedup-lists")
+    joined = components.union(audit.select("a", "b")).union(_links_between(vectors, components, full, threshold))
+    components = connected_components(joined, "dedup-components")
     counts = _counts(vectors, components, threshold)
     known = vectors.select("id", "label", "unit", "copies").join(counts, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left")
     members = keyed.join(known, ["label", "unit"]).select(

@@ -78,6 +78,17 @@ def test_links_and_groups_equal_brute_force(spark, clustered):
     assert all((got[i]["n_links"], got[i]["component_id"]) == (0, i) for i in range(9000, 9006))
 
 
+def test_small_groups_that_few_links_join_beside_a_large_one(spark):
+    rng = np.random.default_rng(4)
+    centre = np.zeros((3, 32))
+    centre[0, 0], centre[1, :2], centre[2, 2] = 1, (0.925, np.sqrt(1 - 0.925**2)), 1
+    x = np.repeat(centre, (20, 20, 600), axis=0) + 0.005 * rng.standard_normal((640, 32))
+    x[5, 1] += 0.06  # the only one of the first group that is close enough to the second
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x.astype(np.float32))], KIND)
+    got = {r["vec_id"]: r["component_id"] for r in embedding_dedup.near_duplicates(rows, 0.93).collect()}
+    assert got == {i: 0 if i < 40 else 40 for i in range(640)}
+
+
 def test_tables_without_a_usable_vector(spark):
     none, odd = spark.createDataFrame([], KIND), spark.createDataFrame(ODD, KIND)
     for rows in (none, odd):

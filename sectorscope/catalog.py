@@ -2,7 +2,7 @@
 
 Each function takes a SparkSession and a folder holding the landed tables
 (``daily_bars``, ``instruments``, ``sectors``, ``snapshot_lines``,
-``fetch_attempts`` as Parquet) and returns a DataFrame.  They are thin
+``fetch_attempts``, ``snapshot_runs`` as Parquet) and returns a DataFrame.  They are thin
 compositions of the library's operators with the default parameters of the
 daily runs, so a scheduler, a notebook or a test can call any of them by name.
 """
@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorscope.functions.numeric import round_half_even
 from sectorscope.functions.signals import change_direction, is_overheated, signal_status
 from sectorscope.functions.text import fixed_decimals, signed_change_text, ticker_symbol
 from sectorscope.operators import fetch as fet
@@ -45,6 +46,7 @@ from sectorscope.sources import (
     read_bars,
     read_fetch_attempts,
     read_instruments,
+    read_run_log,
     read_sectors,
     read_snapshot_json,
     read_snapshot_lines,
@@ -99,6 +101,10 @@ def attempts(spark: SparkSession, folder: str) -> DataFrame:
     return read_fetch_attempts(spark, table_path(folder, "fetch_attempts"))
 
 
+def run_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_run_log(spark, table_path(folder, "snapshot_runs"))
+
+
 def records(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot_records(lines(spark, folder))
 
@@ -303,6 +309,14 @@ def snapshot_write_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_snapshot_json(spark, path)
 
 
+def sector_basket_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot of each sector as one fund of its members, written for the report and returned unrounded."""
+    from sectorscope.plans.sector_baskets import run_sector_baskets
+
+    out = run_folder(spark, "sector_baskets")
+    return run_sector_baskets(spark, bars(spark, folder), instruments(spark, folder), sectors(spark, folder), out)
+
+
 # ---------------------------------------------------------------- archive and report
 
 
@@ -570,6 +584,15 @@ def snapshot_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().select(*HISTORY_COLUMNS)
 
 
+def complete_runs_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the archive's complete runs into the snapshot history; returns the report of all runs."""
+    from sectorscope.plans.complete_runs import merge_complete_runs
+    from sectorscope.plans.ingest import snapshot_history_store
+
+    store = snapshot_history_store(spark, run_folder(spark, "complete_history"))
+    return merge_complete_runs(store, lines(spark, folder), run_log(spark, folder))
+
+
 def incremental_indicators(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Store indicators of rows fetched before the cutoff, then update with the later rows."""
     from sectorscope.plans.resume import build_indicator_table, indicator_store, update_indicator_table
@@ -645,6 +668,20 @@ def fetch_stream_status(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fetched_not_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Successful fetches that brought no bar for their day, or brought it late, from both tables as streams."""
+    from sectorscope.sources.bars import BAR_SCHEMA
+    from sectorscope.sources.fetch_log import FETCH_ATTEMPT_SCHEMA
+    from sectorscope.streaming.landing import run_fetched_not_landed
+
+    return run_fetched_not_landed(
+        spark,
+        stream_table(spark, folder, "fetch_attempts", FETCH_ATTEMPT_SCHEMA),
+        stream_table(spark, folder, "daily_bars", BAR_SCHEMA),
+        run_folder(spark, "landing_stream"),
+    )
+
+
 # ---------------------------------------------------------------- backfills
 
 
@@ -657,7 +694,36 @@ def panel_replay(spark: SparkSession, folder: str) -> DataFrame:
 def top_k_history(spark: SparkSession, folder: str) -> DataFrame:
     from sectorscope.operators.replay import top_k_history as history
 
-    return history(deduped(spark, folder))
+    return history(deduped(spark, folder)).drop("sector")
+
+
+def top_k_history_index_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking of each archived date with sector names and the one-decimal index text of the page."""
+    from sectorscope.operators.replay import top_k_history as history
+
+    text = fixed_decimals(round_half_even("index_val", 1), 1)
+    return history(deduped(spark, folder)).select("report_date", "rank", "code", "sector", "index_val", text.alias("index_text"), "rsi")
+
+
+def signal_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Published signals that would read differently today, since bars landed late or were revised."""
+    from sectorscope.operators.revisions import signal_revision_audit as audit
+
+    return audit(bars(spark, folder), instruments(spark, folder), sectors(spark, folder))
+
+
+def signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns after overheated, undervalued and normal days over 5, 25 and 75 rows."""
+    from sectorscope.operators.backtest import signal_backtest as backtest
+
+    return backtest(_ticker_indicators(spark, folder))
+
+
+def co_moving_instruments(spark: SparkSession, folder: str) -> DataFrame:
+    """For every instrument, the ten others whose daily returns move most closely with it."""
+    from sectorscope.operators.comovement import co_moving_instruments as partners
+
+    return partners(daily_change_pct(spark, folder))
 
 
 # ---------------------------------------------------------------- models

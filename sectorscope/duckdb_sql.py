@@ -795,3 +795,145 @@ src AS (SELECT d.trade_date, d.sector, d.price FROM dedup d JOIN ax ON d.trade_d
         WHERE d.sector IS NOT NULL)
 SELECT * FROM (PIVOT src ON sector USING avg(price) GROUP BY trade_date) ORDER BY trade_date
 """
+
+# ---------------------------------------------------------------- past signals under later data
+
+CLEAN_VALUES = """
+  CASE WHEN (CAST(open AS VARCHAR) ILIKE '%nan') THEN NULL ELSE open END AS open,
+  CASE WHEN (CAST(high AS VARCHAR) ILIKE '%nan') THEN NULL ELSE high END AS high,
+  CASE WHEN (CAST(low AS VARCHAR) ILIKE '%nan') THEN NULL ELSE low END AS low,
+  CASE WHEN (CAST(close AS VARCHAR) ILIKE '%nan') OR close <= 0 THEN NULL ELSE close END AS close,
+  CASE WHEN volume < 0 THEN NULL ELSE volume END AS volume,
+  CASE WHEN (CAST(dividends AS VARCHAR) ILIKE '%nan') THEN NULL ELSE dividends END AS dividends,
+  CASE WHEN (CAST(stock_splits AS VARCHAR) ILIKE '%nan') THEN NULL ELSE stock_splits END AS stock_splits"""
+
+ROUNDED_STATUS = f"""CASE WHEN {_r('rsi', 1)} >= 70 OR {_r('pct_b', 2)} > 1 THEN 'overheated'
+            WHEN {_r('rsi', 1)} <= 30 OR {_r('pct_b', 2)} < 0 THEN 'undervalued' ELSE 'normal' END"""
+
+# For every day, the bars fetched until its end are picked anew and the panel is computed from them alone.
+SIGNAL_REVISION_AUDIT_SQL = f"""
+WITH days AS (SELECT DISTINCT trade_date AS as_of FROM daily_bars),
+picked AS (
+  SELECT d.as_of, b.*, row_number() OVER (PARTITION BY d.as_of, b.ticker, b.trade_date ORDER BY b.fetched_at DESC) AS version
+  FROM days d JOIN daily_bars b ON b.trade_date > d.as_of - INTERVAL 24 MONTH AND b.trade_date <= d.as_of
+   AND b.fetched_at < CAST(d.as_of + 1 AS TIMESTAMP) AT TIME ZONE 'UTC'
+),
+known AS (
+  SELECT p.as_of, i.code, p.trade_date, {CLEAN_VALUES}
+  FROM picked p JOIN instruments i ON p.ticker = i.ticker JOIN sectors s ON i.sector_code = s.sector_code
+  WHERE p.version = 1
+),
+{_indicator_ctes('known', 'as_of, code')},
+published AS (
+  SELECT as_of, code, trade_date, {ROUNDED_STATUS} AS status
+  FROM (SELECT *, row_number() OVER (PARTITION BY as_of, code ORDER BY trade_date DESC) AS rn FROM i3 WHERE {COMPLETE}) t
+  WHERE rn = 1
+),
+replayed AS ({PANEL_REPLAY_SQL})
+SELECT coalesce(p.as_of, r.as_of) AS as_of, coalesce(p.code, r.code) AS code, p.trade_date AS known_date,
+       p.status AS known_status, r.trade_date AS current_date, r.status AS current_status
+FROM published p FULL OUTER JOIN replayed r ON p.as_of = r.as_of AND p.code = r.code
+WHERE p.status IS DISTINCT FROM r.status
+"""
+
+SIGNAL_BACKTEST_SQL = f"""
+WITH {CURRENT_BARS}, {_indicator_ctes('cur', 'ticker')},
+ahead AS (
+  SELECT *, lead(close, 5) OVER w AS c5, lead(close, 25) OVER w AS c25, lead(close, 75) OVER w AS c75
+  FROM i3 WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+),
+signals AS (SELECT *, {ROUNDED_STATUS} AS status FROM ahead WHERE rsi IS NOT NULL AND pct_b IS NOT NULL),
+forward AS (
+  SELECT trade_date, status, 5 AS horizon, (c5 / close - 1) * 100 AS r FROM signals
+  UNION ALL SELECT trade_date, status, 25, (c25 / close - 1) * 100 FROM signals
+  UNION ALL SELECT trade_date, status, 75, (c75 / close - 1) * 100 FROM signals
+),
+compared AS (SELECT *, r - avg(r) OVER (PARTITION BY trade_date, horizon) AS excess FROM forward WHERE r IS NOT NULL)
+SELECT status, horizon, count(*) AS n_signals, avg(r) AS mean_return, avg(excess) AS mean_excess,
+       avg(CASE WHEN r > 0 THEN 1.0 ELSE 0.0 END) AS share_up
+FROM compared GROUP BY status, horizon
+"""
+
+SECTOR_BASKET_SNAPSHOT_SQL = f"""
+WITH {CURRENT_BARS},
+moves AS (SELECT *, (close / lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) - 1) * 100 AS change FROM cur),
+days AS (
+  SELECT s.sector_code, s.sector_name, m.trade_date, avg(m.change) AS change, coalesce(sum(m.volume), 0) AS volume
+  FROM moves m JOIN instruments i ON m.ticker = i.ticker JOIN sectors s ON i.sector_code = s.sector_code
+  GROUP BY ALL HAVING avg(m.change) IS NOT NULL
+),
+priced AS (
+  SELECT *, 100 * product(1 + change / 100) OVER (PARTITION BY sector_code ORDER BY trade_date) AS close FROM days
+),
+recent AS (SELECT sector_code AS code, sector_name AS sector, trade_date, close, volume FROM priced WHERE {LOOKBACK}),
+{_indicator_ctes('recent', 'code')},
+kept AS (
+  SELECT *, row_number() OVER (PARTITION BY code ORDER BY trade_date DESC) AS rn FROM i3
+  WHERE ma_75 IS NOT NULL AND rsi IS NOT NULL AND pct_b IS NOT NULL AND change_pct IS NOT NULL AND volume_ratio IS NOT NULL
+)
+SELECT code, sector, trade_date, close AS price, change_pct, dev_5, dev_25, dev_75, rsi, pct_b, volume_ratio,
+       {ROUNDED_STATUS} AS status
+FROM kept WHERE rn <= 250
+"""
+
+# Compares every two tickers day by day.
+CO_MOVING_INSTRUMENTS_SQL = f"""
+WITH r AS (SELECT ticker, trade_date, change_pct AS x FROM ({TECHNICAL_INDICATORS_SQL}) t WHERE change_pct IS NOT NULL),
+pairs AS (
+  SELECT a.ticker, b.ticker AS other_ticker, count(*) AS n_days,
+         CASE WHEN min(a.x) < max(a.x) AND min(b.x) < max(b.x) THEN corr(a.x, b.x) END AS corr
+  FROM r a JOIN r b ON a.trade_date = b.trade_date AND a.ticker <> b.ticker
+  GROUP BY a.ticker, b.ticker HAVING count(*) >= 250
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY round(corr, 9) DESC, other_ticker) AS rank
+  FROM pairs WHERE corr IS NOT NULL
+)
+SELECT ticker, rank, other_ticker, corr, n_days FROM ranked WHERE rank <= 10
+"""
+
+FETCHED_NOT_LANDED_SQL = """
+WITH ok AS (SELECT run_date, ticker, max(finished_at) AS fetched_at FROM fetch_attempts WHERE status = 'ok' GROUP BY ALL),
+landed AS (SELECT trade_date, ticker, min(fetched_at) AS first_landed FROM daily_bars GROUP BY ALL)
+SELECT o.run_date, o.ticker, o.fetched_at, l.first_landed, CASE WHEN l.first_landed IS NULL THEN 'missing' ELSE 'late' END AS state
+FROM ok o LEFT JOIN landed l ON l.ticker = o.ticker AND l.trade_date = o.run_date
+WHERE l.first_landed IS NULL OR l.first_landed >= CAST(o.run_date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC'
+"""
+
+TOP_K_HISTORY_INDEX_TEXT_SQL = f"""
+WITH ranking AS ({TOP_K_HISTORY_SQL}), {PARSED_LINES}
+SELECT t.report_date, t.rank, t.code, arg_max(d.sector, d.trade_date) AS sector, t.index_val,
+       printf('%.1f', {_r('t.index_val', 1)}) AS index_text, t.rsi
+FROM ranking t JOIN dedup d ON d.code = t.code AND d.trade_date <= t.report_date
+GROUP BY ALL
+"""
+
+# The state of each run, and the winner of each key after every run: a run's changes are the keys that it wins anew.
+COMPLETE_RUNS_MERGE_SQL = f"""
+WITH {PARSED_LINES},
+arrived AS (SELECT run_id, count(*) AS n_lines FROM snapshot_lines GROUP BY run_id),
+logged AS (
+  SELECT run_id, CAST(sum(lines_written) AS BIGINT) AS n_logged, bool_or(finished_at IS NULL OR lines_written IS NULL) AS stopped
+  FROM snapshot_runs GROUP BY run_id
+),
+states AS (
+  SELECT coalesce(a.run_id, l.run_id) AS run_id, coalesce(a.n_lines, 0) AS n_lines, l.n_logged,
+         CASE WHEN l.run_id IS NULL THEN 'unlogged' WHEN l.stopped THEN 'stopped'
+              WHEN l.n_logged <> coalesce(a.n_lines, 0) THEN 'mismatch' ELSE 'complete' END AS state
+  FROM arrived a FULL OUTER JOIN logged l ON a.run_id = l.run_id
+),
+merged AS (SELECT r.* FROM recs r JOIN states s ON r.run_id = s.run_id AND s.state = 'complete'),
+wins AS (
+  SELECT m.run_id, NOT EXISTS (
+           SELECT 1 FROM merged o WHERE o.code IS NOT DISTINCT FROM m.code AND o.trade_date IS NOT DISTINCT FROM m.trade_date AND o.run_id < m.run_id
+         ) AS is_new
+  FROM merged m WHERE NOT EXISTS (
+    SELECT 1 FROM merged o WHERE o.code IS NOT DISTINCT FROM m.code AND o.trade_date IS NOT DISTINCT FROM m.trade_date AND o.run_id <= m.run_id
+      AND (o.updated_at IS NULL, coalesce(o.updated_at, TIMESTAMP '1970-01-01'), o.line_id)
+        > (m.updated_at IS NULL, coalesce(m.updated_at, TIMESTAMP '1970-01-01'), m.line_id)
+  )
+)
+SELECT s.run_id, s.state, s.n_lines, s.n_logged, count(*) FILTER (WHERE w.is_new) AS n_inserted,
+       count(*) FILTER (WHERE NOT w.is_new) AS n_replaced
+FROM states s LEFT JOIN wins w ON s.run_id = w.run_id GROUP BY ALL
+"""

@@ -7,12 +7,12 @@ days, which is the size of the answer itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.functions.numeric import round_half_even
 from sectorscope.functions.signals import is_overheated, signal_status
-from sectorscope.operators.bars import current_bars
+from sectorscope.operators.bars import current_bars, max_trade_date
 from sectorscope.operators.indicators import technical_indicators
 from sectorscope.operators.report import AXIS_DATES, TOP_K
 from sectorscope.operators.snapshot import LOOKBACK_MONTHS, universe
@@ -32,46 +32,56 @@ def numbered_days(days: DataFrame, col: str = "trade_date") -> DataFrame:
     return d.withColumn("day_pos", F.row_number().over(Window.orderBy("day")).cast("int"))
 
 
-def panel_replay(
-    raw_bars: DataFrame, instruments: DataFrame, sectors: DataFrame, months: int = LOOKBACK_MONTHS
+def indicator_history(current: DataFrame, key: str = "ticker") -> DataFrame:
+    """Panel values of every row of current bars, with what decides whether a lookback keeps them.
+
+    ``_start`` is the first date of the row's 75-row window (NULL for the
+    first 74 rows) and ``_complete`` tells that no value or indicator is missing.
+    """
+    w = Window.partitionBy(key).orderBy("trade_date")
+    rows = technical_indicators(current, key=key).withColumn("_start", F.lag("trade_date", WINDOW_ROWS - 1).over(w))
+    return rows.withColumns(
+        {
+            "_complete": complete_flag() & F.col("_start").isNotNull(),
+            "change_pct": round_half_even("change_pct", 2),
+            "rsi": round_half_even("rsi", 1),
+            "pct_b": round_half_even("pct_b", 2),
+        }
+    )
+
+
+def newest_on_each_day(
+    complete: DataFrame, key: str, first_day: Column, last_day: Column, days: DataFrame, months: int = LOOKBACK_MONTHS
 ) -> DataFrame:
-    """Each code's newest snapshot row for every as-of day D, with its status.
+    """For each series and day of ``days``, the newest of its ``complete`` rows that the day's lookback keeps.
 
     The job for day D computes indicators on the bars in (D - months, D].  A
     row that is complete over the full history keeps exactly its values under
     that lookback when its whole 75-row window starts after D - months, and
     is incomplete under it otherwise.  That condition only gets harder for
-    older rows, so the newest row for D is the code's newest fully complete
-    row t <= D if it holds for t, else there is none.  Each complete row is
-    expanded over the calendar days up to the code's next complete row and
-    filtered by the condition.
+    older rows, so the newest row for D is the newest complete row t <= D if
+    it holds for t, else there is none.  Each row is therefore laid out over
+    the days until the series' next complete row, or until its lookback ends.
     """
-    cur = current_bars(raw_bars)
-    last_day = cur.agg(F.max("trade_date")).first()[0]
-    spark = raw_bars.sparkSession
-    if last_day is None:
-        return spark.createDataFrame(
-            [], "as_of date, code string, trade_date date, change_pct double, rsi double, pct_b double, status string"
-        )
+    w = Window.partitionBy(key).orderBy("trade_date")
+    until = F.least(F.coalesce(F.date_sub(F.lead("trade_date").over(w), 1), last_day), last_day, F.add_months("_start", months))
+    spans = complete.withColumn("_until", until).withColumn("_from", F.greatest("trade_date", first_day))
+    laid = spans.filter(F.col("_from") <= F.col("_until")).withColumn("as_of", F.explode(F.sequence("_from", "_until")))
+    on_days = laid.join(F.broadcast(days.select(F.col("trade_date").alias("as_of")).distinct()), "as_of")
+    return on_days.filter(F.add_months(F.col("as_of"), -months) < F.col("_start")).drop("_until", "_from")
+
+
+def panel_replay(
+    raw_bars: DataFrame, instruments: DataFrame, sectors: DataFrame, months: int = LOOKBACK_MONTHS
+) -> DataFrame:
+    """Each code's newest snapshot row for every as-of day D, with its status."""
+    last_day = F.lit(max_trade_date(raw_bars)).cast("date")
     univ = universe(instruments, sectors).select("ticker", "code")
-    rows = technical_indicators(cur.join(univ, "ticker", "inner"), key="code")
-    w = Window.partitionBy("code").orderBy("trade_date")
-    rows = rows.withColumn("_start", F.lag("trade_date", WINDOW_ROWS - 1).over(w))
-    done = rows.filter(complete_flag() & F.col("_start").isNotNull()).select(
-        "code",
-        "trade_date",
-        "_start",
-        round_half_even("change_pct", 2).alias("change_pct"),
-        round_half_even("rsi", 1).alias("rsi"),
-        round_half_even("pct_b", 2).alias("pct_b"),
-    )
-    until = F.coalesce(F.date_sub(F.lead("trade_date").over(w), 1), F.lit(last_day))
-    spans = done.withColumn("_until", until).withColumn("as_of", F.explode(F.sequence("trade_date", "_until")))
-    days = cur.select(F.col("trade_date").alias("as_of")).distinct()
-    valid = spans.join(F.broadcast(days), "as_of", "inner").filter(
-        F.add_months(F.col("as_of"), -months) < F.col("_start")
-    )
-    return valid.select(
+    own = raw_bars.join(univ.select("ticker").distinct(), "ticker", "left_semi")
+    complete = indicator_history(current_bars(own)).filter("_complete")
+    complete = complete.select("ticker", "trade_date", "_start", "change_pct", "rsi", "pct_b")
+    found = newest_on_each_day(complete, "ticker", F.col("trade_date"), last_day, raw_bars, months)
+    return found.join(univ, "ticker").select(
         "as_of", "code", "trade_date", "change_pct", "rsi", "pct_b", signal_status("rsi", "pct_b").alias("status")
     )
 
@@ -92,12 +102,12 @@ def top_k_history(dedup: DataFrame, n: int = AXIS_DATES, k: int = TOP_K) -> Data
     checkpoint_root(spark)
     # Both inputs are read several times below; writing them once to the
     # checkpoint folder keeps the archive from being parsed and deduped again.
-    recs = dedup.filter(F.col("trade_date").isNotNull()).select("code", "trade_date", "price", "rsi", "pct_b")
+    recs = dedup.filter(F.col("trade_date").isNotNull()).select("code", "sector", "trade_date", "price", "rsi", "pct_b")
     recs = recs.checkpoint(eager=True)
     days = numbered_days(recs).checkpoint(eager=True)
     n_days = days.agg(F.max("day_pos")).first()[0]
     if n_days is None:
-        return spark.createDataFrame([], "report_date date, rank bigint, code string, index_val double, rsi double")
+        return spark.createDataFrame([], "report_date date, rank bigint, code string, sector string, index_val double, rsi double")
     bases = (
         days.withColumn("_base_pos", F.greatest(F.col("day_pos") - F.lit(n - 1), F.lit(1)))
         .join(days.select(F.col("day_pos").alias("_base_pos"), F.col("day").alias("_base_day")), "_base_pos")
@@ -111,6 +121,7 @@ def top_k_history(dedup: DataFrame, n: int = AXIS_DATES, k: int = TOP_K) -> Data
         .select(
             F.col("trade_date").alias("report_date"),
             "code",
+            "sector",
             F.when(F.col("_base").isNull() | (F.col("_base") == 0), F.lit(None).cast("double"))
             .otherwise(round_half_even(F.try_divide(F.col("price"), F.col("_base")) * F.lit(100.0), 2))
             .alias("index_val"),
@@ -123,9 +134,9 @@ def top_k_history(dedup: DataFrame, n: int = AXIS_DATES, k: int = TOP_K) -> Data
     )
     stale = (
         positioned.filter(is_overheated("rsi", "pct_b") & (F.col("_next_pos") - F.col("day_pos") > 1))
-        .select("code", "rsi", F.explode(F.sequence(F.col("day_pos") + 1, F.col("_next_pos") - 1)).alias("day_pos"))
+        .select("code", "sector", "rsi", F.explode(F.sequence(F.col("day_pos") + 1, F.col("_next_pos") - 1)).alias("day_pos"))
         .join(F.broadcast(days), "day_pos")
-        .select(F.col("day").alias("report_date"), "code", F.lit(None).cast("double").alias("index_val"), "rsi")
+        .select(F.col("day").alias("report_date"), "code", "sector", F.lit(None).cast("double").alias("index_val"), "rsi")
     )
     ranked = on_day.unionByName(stale).withColumn(
         "rank",
@@ -134,5 +145,5 @@ def top_k_history(dedup: DataFrame, n: int = AXIS_DATES, k: int = TOP_K) -> Data
         ),
     )
     return ranked.filter(F.col("rank") <= k).select(
-        "report_date", F.col("rank").cast("bigint"), "code", "index_val", "rsi"
+        "report_date", F.col("rank").cast("bigint"), "code", "sector", "index_val", "rsi"
     )

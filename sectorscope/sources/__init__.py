@@ -3,6 +3,7 @@
 from sectorscope.sources.bars import BAR_SCHEMA, read_bars
 from sectorscope.sources.fetch_log import FETCH_ATTEMPT_SCHEMA, read_fetch_attempts
 from sectorscope.sources.reference import INSTRUMENT_SCHEMA, SECTOR_SCHEMA, read_instruments, read_sectors
+from sectorscope.sources.run_log import RUN_LOG_SCHEMA, read_run_log
 from sectorscope.sources.snapshot_json import (
     SNAPSHOT_KEYS,
     LINE_SCHEMA,
@@ -22,6 +23,8 @@ __all__ = [
     "SECTOR_SCHEMA",
     "read_instruments",
     "read_sectors",
+    "RUN_LOG_SCHEMA",
+    "read_run_log",
     "SNAPSHOT_KEYS",
     "LINE_SCHEMA",
     "parse_snapshot_lines",

@@ -98,8 +98,10 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     # Read as the one element of an array, so that text after the object or a second object fails the line.
     options = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
     found = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(_RAW_SCHEMA), options)
+    # Exploding a one-element array keeps Spark from repeating the parse in
+    # every expression and filter that uses a field of the record.
     raw = lines.select("line_id", "run_id", found.alias("found")).select(
-        "line_id", "run_id", F.when(F.size("found") == 1, F.get("found", F.lit(0))).alias("j")
+        "line_id", "run_id", F.explode(F.array(F.when(F.size("found") == 1, F.get("found", F.lit(0))))).alias("j")
     )
     field = {name: F.col("j").getField(key) for key, name in SNAPSHOT_KEYS}
 

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("daily_bars", "instruments", "sectors", "snapshot_lines", "fetch_attempts")
+TABLES = ("daily_bars", "instruments", "sectors", "snapshot_lines", "fetch_attempts", "snapshot_runs")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

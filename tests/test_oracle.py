@@ -74,6 +74,13 @@ CHECKED = [
     ("panel_replay", C.panel_replay, S.PANEL_REPLAY_SQL),
     ("status_persistence_model", C.status_persistence_model, S.STATUS_PERSISTENCE_MODEL_SQL),
     ("pivot_prices", C.pivot_prices, S.PIVOT_PRICES_SQL),
+    ("complete_runs_merge", C.complete_runs_merge, S.COMPLETE_RUNS_MERGE_SQL),
+    ("sector_basket_snapshot", C.sector_basket_snapshot, S.SECTOR_BASKET_SNAPSHOT_SQL),
+    ("signal_backtest", C.signal_backtest, S.SIGNAL_BACKTEST_SQL),
+    ("co_moving_instruments", C.co_moving_instruments, S.CO_MOVING_INSTRUMENTS_SQL),
+    ("top_k_history_index_text", C.top_k_history_index_text, S.TOP_K_HISTORY_INDEX_TEXT_SQL),
+    ("fetched_not_landed", C.fetched_not_landed, S.FETCHED_NOT_LANDED_SQL),
+    ("signal_revision_audit", C.signal_revision_audit, S.SIGNAL_REVISION_AUDIT_SQL),
 ]
 
 

@@ -28,3 +28,8 @@ def test_snapshot_plan_stays_on_the_jvm_and_pushes_the_lookback(spark, small):
 def test_version_pick_is_partially_aggregated(spark, small):
     plan = plan_text(current_bars(C.bars(spark, small)))
     assert "partial_max" in plan
+
+
+def test_an_archive_line_is_parsed_once(spark, small):
+    plan = C.records(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("from_json") == 1

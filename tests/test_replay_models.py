@@ -36,7 +36,7 @@ def test_top_k_history_matches_the_report_on_each_day(spark, small):
         perf = rep.performance_index(sub, axis=axis)
         want = rep.overheated_top_k(rep.latest_per_series(sub), rep.current_index(perf, axis[-1]), 3)
         got = hist.filter(F.col("report_date") == F.lit(day)).drop("report_date")
-        assert set(got.collect()) == set(want.select("rank", "code", "index_val", "rsi").collect()), day
+        assert set(got.collect()) == set(want.select("rank", "code", "sector", "index_val", "rsi").collect()), day
 
 
 def _log_loss(rows, p_of):

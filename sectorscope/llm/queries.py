@@ -10,9 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorscope.llm import ann_search, bpe, embedding_dedup, language, license_scan, line_dedup, packing, passage_dedup, quality, simhash
+from sectorscope.llm import ann_search, bpe, embedding_dedup, language, license_scan, line_dedup, packing, passage_dedup, quality, simhash, warc, whitening
 from sectorscope.llm.staging import staged
-from sectorscope.session import table_path
+from sectorscope.session import run_folder, table_path
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
 CAPACITY = 2048
@@ -95,3 +95,17 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the long lines that five or more documents share."""
     kept = line_dedup.drop_shared_lines(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as the web archive that was written from the table gives it back."""
+    path = run_folder(spark, "web-archive")
+    warc.write_archive(_table(spark, folder, "pages"), path)
+    found = warc.read_archive(spark, path)
+    digest = F.coalesce(F.sha1("payload"), F.col("payload_digest"))
+    return found.select(F.col("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whitening.whitened(_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))

@@ -70,3 +70,9 @@ def tiled(rows: DataFrame, sizes: DataFrame, keys: list[str], tile: int, spread:
         ),
     )
     return own.select(*rows.columns, F.inline(cells))
+
+
+def finite_vector(vector: Column) -> Column:
+    """True for arrays without null or non-finite components."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(vector.isNotNull() & finite, F.lit(False))

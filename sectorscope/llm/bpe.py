@@ -26,8 +26,10 @@ WORDS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N
 #: A blank that the pattern always joins to the word after it, so texts can be cut there.
 BEFORE_WORD = re.compile(rf" (?=[^{SPACE}])")
 NO_RANK = np.iinfo(np.int32).max
-#: Space-separated words remembered by one Python worker; a full memory is emptied, which costs time but changes no result.
-REMEMBERED = 600_000
+#: Bytes that one Python worker spends on remembered words; a full memory is emptied, which costs time but changes no result.
+REMEMBERED = 64 << 20
+#: Bytes that an entry takes besides its word and ids: two objects and a place in the table.
+ENTRY = 200
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -59,6 +61,7 @@ class ByteBpe:
         self.specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
         self.known: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
+        self.held = 0
 
     @staticmethod
     def _key(left, right):
@@ -122,17 +125,23 @@ class ByteBpe:
         """Learn the ids of each chunk, which begins with the blank that it was cut at."""
         words = {c: self.words.findall(" " + c) for c in chunks.difference(self.chunks)}
         self._encode_new(set().union(*words.values()))
-        self.chunks.update((c, b"".join(map(self.known.__getitem__, ws))) for c, ws in words.items())
+        self._keep(self.chunks, {c: b"".join(map(self.known.__getitem__, ws)) for c, ws in words.items()})
 
     def _encode_new(self, words: set[str]) -> None:
         if new := list(words.difference(self.known)):
-            self.known.update(zip(new, self.encode_words(new)))
+            self._keep(self.known, dict(zip(new, self.encode_words(new))))
+
+    def _keep(self, memory: dict[str, bytes], new: dict[str, bytes]) -> None:
+        memory.update(new)
+        # A character takes up to four bytes in memory.
+        self.held += ENTRY * len(new) + 4 * sum(map(len, new)) + sum(map(len, new.values()))
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit integers."""
-        if len(self.chunks) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.chunks.clear()
             self.known.clear()
+            self.held = 0
         cut = [list(self._stretches(t)) for t in texts]
         stretches = [s for parts in cut for s in parts if isinstance(s, list)]
         first = [self.words.findall(s.pop(0)) for s in stretches]  # no blank stands before it
@@ -158,7 +167,7 @@ def load(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def _batches(texts: pd.Series, chars: int = 4_000_000) -> Iterator[slice]:
+def _batches(texts: pd.Series, chars: int = 1_000_000) -> Iterator[slice]:
     """Slices of ``texts`` with about ``chars`` characters each, at least one text."""
     group = (texts.str.len().cumsum() // chars).to_numpy()
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]

@@ -33,6 +33,21 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(rows, tokenizers_dir):
         assert got[r["doc_id"]]["decoded"] == text
 
 
+def test_remembered_words_are_bounded_by_their_size(tokenizers_dir, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 100_000)
+    monkeypatch.setattr(packing, "REMEMBERED", 100_000)
+    byte_level = bpe.ByteBpe(os.path.join(tokenizers_dir, "byte_bpe_50k.json"))
+    word_level = packing.WordTokenizer(os.path.join(tokenizers_dir, "word_bpe_49k.json"))
+    rng = np.random.default_rng(1)
+    for _ in range(30):  # made-up text without blanks, and many different words
+        texts = ["".join(map(chr, rng.integers(0x4E00, 0x9FFF, 40))) for _ in range(50)] + [" ".join(map(str, rng.integers(0, 1 << 40, 200)))]
+        for encoder in (byte_level, word_level):
+            encoder.encode_batch(texts)
+    entries = lambda memory: sum(bpe.ENTRY + len(k) + len(v) for k, v in memory.items())
+    assert entries(byte_level.known) + entries(byte_level.chunks) < 400_000
+    assert entries(word_level.words) + entries(word_level.chunks) < 400_000
+
+
 def test_packed_pieces_are_whole_gapless_and_few(rows, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)

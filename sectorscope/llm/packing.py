@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 
 from sectorscope.llm.staging import staged
 
-#: Space-separated chunks remembered by one Python worker; a full memory is emptied, which changes no result.
-REMEMBERED = 600_000
+#: Bytes that one Python worker spends on remembered chunks; a full memory is emptied, which changes no result.
+REMEMBERED = 128 << 20
+#: Bytes that an entry takes besides its chunk and ids: two objects and a place in the table.
+ENTRY = 200
 END_OF_DOCUMENT = 0
 #: Characters below this one are Latin letters and signs, which normalisation only lower-cases.
 LATIN_END = "\u0250"
@@ -67,6 +69,7 @@ class WordTokenizer:
         self.ends[[i for token, i in vocab.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
+        self.held = 0
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -81,20 +84,23 @@ class WordTokenizer:
             self.words.update((w, raw[a:b]) for w, a, b in zip(some, [0, *cuts], cuts, strict=False))
 
     def _remember(self, chunks: set[str]) -> None:
-        cut = {}
-        for chunk in chunks.difference(self.chunks):
+        cut, new = {}, chunks.difference(self.chunks)
+        for chunk in new:
             if max(chunk, default="") < LATIN_END and "<|" not in chunk:
                 cut[chunk] = LATIN_WORDS.findall(chunk.lower())
             else:  # the library composes characters of other scripts and finds special tokens
                 self.chunks[chunk] = self._encode(chunk).tobytes()
         self._encode_words(list(set().union(*cut.values()).difference(self.words)))
         self.chunks.update((c, b"".join(map(self.words.__getitem__, ws))) for c, ws in cut.items())
+        # New chunks and, at most as many again, new words; a character takes up to four bytes in memory.
+        self.held += sum(2 * ENTRY + 4 * len(c) + len(self.chunks[c]) for c in new)
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers."""
-        if len(self.chunks) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.chunks.clear()
             self.words.clear()
+            self.held = 0
         chunks = [_plain(t).replace("\n", " ").split(" ") for t in texts]
         self._remember(set().union(*chunks))
         return [b"".join(map(self.chunks.__getitem__, c)) for c in chunks]
@@ -189,11 +195,12 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     ``pieces`` has a column ``length`` from 1 to ``capacity`` and is best a
     written table, as it is read twice.  Places are gapless from 0; repeated
-    rows get places of their own.  An empty table gives an empty result.
+    rows get places of their own.  An empty table gives an empty result.  A
+    column ``ids`` is only carried along.
     """
-    spark = pieces.sparkSession
+    spark, names = pieces.sparkSession, [c for c in pieces.columns if c != "ids"]
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("_share", F.pmod(F.xxhash64(*pieces.columns), F.lit(shares)).cast("int"))
+    dealt = pieces.withColumn("_share", F.pmod(F.xxhash64(*names), F.lit(shares)).cast("int"))
     counts = dealt.groupBy("length", "_share").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("length").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
@@ -210,13 +217,18 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         nth = number - first[at]
         return pd.DataFrame({"sequence_id": sequence[at] + nth // n[at], "offset": offset[at] + nth % n[at] * length})
 
-    within = Window.partitionBy("length", "_share").orderBy(*pieces.columns)
+    within = Window.partitionBy("length", "_share").orderBy(*names)
     numbered = dealt.withColumn("_at", F.row_number().over(within) - 1).join(firsts, ["length", "_share"])
     placed = numbered.withColumn("_place", place(F.col("length").cast("long"), F.col("_at") + F.col("_before")))
     return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Where each piece of each document goes: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
-    pieces = token_pieces(docs, tokenizer, capacity).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document goes: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
+
+    ``with_ids`` adds the piece's token ids, as little-endian unsigned 32-bit
+    integers: the pieces of a sequence, joined by offset, are its tokens.
+    """
+    ids = ["ids"] if with_ids else []
+    pieces = token_pieces(docs, tokenizer, capacity).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *ids)
     return pack(staged(pieces, "token-pieces"), capacity)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.llm.graph import connected_components
-from sectorscope.llm.staging import ASCII_SPACE, sorted_groups, staged, wide_hash
+from sectorscope.llm.staging import ASCII_SPACE, ascii_lower, sorted_groups, staged
 
 #: Words of the windows by which passages are found inside and across lines.
 WINDOW = 25
@@ -36,7 +36,7 @@ WORD = re.compile(r"[^ \t-\r]+")
 TILE = 256
 
 
-def tuned_bands(similarity: float, recall: float = 0.999, rows: int = 4) -> int:
+def tuned_bands(similarity: float, recall: float = 0.999, rows: int = 3) -> int:
     """How many bands of ``rows`` hashes pairs of ``similarity`` need to share one with probability ``recall``."""
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
 
@@ -87,11 +87,11 @@ def _samples(grams: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int)
     return np.concatenate(found)
 
 
-def paragraphs(docs: DataFrame, min_words: int, shingle: int, bands: int, window: int = WINDOW, rows: int = 4) -> DataFrame:
-    """(doc_id, t1, t2, pos, node, n_words, bands, line): lines of ``min_words`` or more words, and sampled windows.
+def paragraphs(docs: DataFrame, min_words: int, shingle: int, bands: int, window: int = WINDOW, rows: int = 3) -> DataFrame:
+    """(doc_id, text_hash, pos, node, n_words, bands, line): lines of ``min_words`` or more words, and sampled windows.
 
     ``pos`` is the number of the first word in the text, ``node`` hashes the
-    words, with A-Z lower-cased, and t1 and t2 hash the whole text.  Windows
+    words, with A-Z lower-cased.  Texts of one id differ in ``text_hash``.  Windows
     have ``window`` words, wherever lines end, and null ``bands`` and ``line``.
     """
 
@@ -107,7 +107,7 @@ def paragraphs(docs: DataFrame, min_words: int, shingle: int, bands: int, window
                         words += ws
                     ends.append(len(words))
                 hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-                ends, own = np.array(ends), part[["doc_id", "t1", "t2"]]
+                ends, own = np.array(ends), part[["doc_id", "text_hash"]]
                 if lines:
                     row, first, node, n_words, line = zip(*lines)
                     row, first, n_words = np.array(row), np.array(first), np.array(n_words)
@@ -122,14 +122,14 @@ def paragraphs(docs: DataFrame, min_words: int, shingle: int, bands: int, window
                     yield own.iloc[row].assign(pos=first - ends[row], node=grams[first].view(np.int64), n_words=window, bands=None, line=None)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", *wide_hash("t", F.col("text"))).mapInPandas(
-        run, f"doc_id {kind}, t1 long, t2 long, pos int, node long, n_words int, bands array<long>, line string"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
+        run, f"doc_id {kind}, text_hash long, pos int, node long, n_words int, bands array<long>, line string"
     )
 
 
 def _shingles(lines: DataFrame, size: int) -> DataFrame:
     """(node, shingles): distinct hashes of each line's word shingles."""
-    words = F.filter(F.split(F.lower("line"), "[ \\t-\\r]+"), lambda w: w != "")
+    words = F.filter(F.split(ascii_lower(F.col("line")), "[ \\t-\\r]+"), lambda w: w != "")
     one = lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(size)])
     # A column of its own, so that the words are cut once for a line and not once for a shingle.
     cut = lines.select("node", words.alias("words"))
@@ -176,8 +176,11 @@ def _similar_links(classes: DataFrame, found: DataFrame, shingle: int, similarit
     """(node, leader) links that join what pairs of similar paragraphs with a common band join."""
     rows = classes.select("node", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("key"), "node")
     leaders = rows.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").select("key", "leader")
-    rows = staged(rows.join(leaders, "key"), "passage-candidates")
-    lines = found.select("node", "line").join(rows.select("node").distinct(), "node").groupBy("node").agg(F.first("line").alias("line"))
+    # Most bands and lines meet no other.  Written first, the few that do have a
+    # known size, and Spark can send them to the others instead of shuffling all.
+    rows = staged(rows.join(staged(leaders, "passage-leaders"), "key"), "passage-candidates")
+    nodes = staged(rows.select("node").distinct(), "passage-nodes")
+    lines = found.select("node", "line").join(nodes, "node").groupBy("node").agg(F.first("line").alias("line"))
     texts = staged(_shingles(lines, shingle), "passage-shingles")
     pairs = rows.where("node <> leader").select("node", "leader").distinct()
     both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("shingles").alias("others")), "leader")
@@ -197,8 +200,8 @@ def _similar_links(classes: DataFrame, found: DataFrame, shingle: int, similarit
 
 
 def _spans(rows: DataFrame) -> DataFrame:
-    """(_id, _t1, _t2, _spans): the passages of each text, as (pos, n_words)."""
-    return rows.groupBy(F.col("doc_id").alias("_id"), F.col("t1").alias("_t1"), F.col("t2").alias("_t2")).agg(
+    """(_id, _hash, _spans): the passages of each text, as (pos, n_words)."""
+    return rows.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.collect_set(F.struct("pos", "n_words")).alias("_spans")
     )
 
@@ -216,19 +219,19 @@ def _repeated_windows(windows: DataFrame, lines: DataFrame) -> DataFrame:
         return places.join(staged(ends.select("node", "kept_doc_id"), "passage-windows"), "node")
 
     gone = staged(_spans(lines), "passage-lines")
-    overlap = F.exists("_spans", lambda x: (x["pos"] < F.col("pos") + F.col("n_words")) & (F.col("pos") < x["pos"] + x["n_words"]))
+    overlap = F.exists("_spans", lambda x: (x["pos"] < F.col("pos") + WINDOW) & (F.col("pos") < x["pos"] + x["n_words"]))
     places = shared(windows).drop("kept_doc_id").join(
-        gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("t1") == F.col("_t1")) & (F.col("t2") == F.col("_t2")), "left"
+        gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left"
     )
     left = staged(places.where(~F.coalesce(overlap, F.lit(False))).select(*windows.columns), "passage-places")
     return shared(left).select(
-        "doc_id", "t1", "t2", "pos", "n_words", "kept_doc_id", F.lit(None).cast("int").alias("kept_pos"),
+        "doc_id", "text_hash", "pos", F.lit(WINDOW).alias("n_words"), "kept_doc_id", F.lit(None).cast("int").alias("kept_pos"),
         (~F.col("doc_id").eqNullSafe(F.col("kept_doc_id"))).alias("removed"),
     )
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 20, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Every occurrence of a passage that repeats: doc_id, t1, t2, pos, n_words, kept_doc_id, kept_pos, removed.
+    """Every occurrence of a passage that repeats: doc_id, text_hash, pos, n_words, kept_doc_id, kept_pos, removed.
 
     ``pos`` is the number of the passage's first word in its text, from 0.
     The occurrence in the smallest document id, and there the first, is the
@@ -237,7 +240,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, shingle: int = 5, si
     and empty texts have no passage.  Null ids sort first for whole lines; a
     window counts only documents with an id.
     """
-    units = staged(paragraphs(docs, max(min_words, shingle), shingle, tuned_bands(similarity)), "passages")
+    units = staged(paragraphs(docs, max(min_words, shingle), shingle, tuned_bands(similarity)), "passages", "zstd")
     found = units.where("line IS NOT NULL")
     classes = found.groupBy("node").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"), F.first("bands").alias("bands"))
     classes = staged(classes, "passage-classes")
@@ -246,12 +249,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 20, shingle: int = 5, si
     known = known.withColumn("component", F.coalesce("component", "node"))
     kept = known.groupBy("component").agg(F.min("first").alias("kept"))
     place = F.struct("doc_id", "pos")
-    lines = found.select("doc_id", "t1", "t2", "pos", "n_words", "node").join(known.join(kept, "component").select("node", "kept"), "node").select(
-        "doc_id", "t1", "t2", "pos", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.pos").alias("kept_pos"),
+    lines = found.select("doc_id", "text_hash", "pos", "n_words", "node").join(known.join(kept, "component").select("node", "kept"), "node").select(
+        "doc_id", "text_hash", "pos", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.pos").alias("kept_pos"),
         (~place.eqNullSafe(F.col("kept"))).alias("removed"),
     )
     lines = staged(lines, "passage-repeats")
-    windows = units.where("line IS NULL").select("doc_id", "t1", "t2", "pos", "n_words", "node")
+    windows = units.where("line IS NULL").select("doc_id", "text_hash", "pos", "node")
     return lines.unionByName(_repeated_windows(windows, lines.where("removed")))
 
 
@@ -273,8 +276,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20, shingle: int =
         return pd.Series([None if t is None else without_words(t, a, n) for t, a, n in zip(text, first, counts)], dtype=object)
 
     spans = _spans(repeated_passages(docs, min_words, shingle, similarity).where("removed"))
-    t1, t2 = wide_hash("t", F.col("text"))
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (t1 == F.col("_t1")) & (t2 == F.col("_t2")), "left")
+    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     touched = F.when(F.col("_spans").isNotNull(), F.col("text"))  # only these texts go to Python
     left = joined.withColumn("_left", cut(touched, F.col("_spans.pos"), F.col("_spans.n_words")))
     return left.select(*[F.coalesce("_left", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns])

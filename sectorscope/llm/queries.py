@@ -69,7 +69,7 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that repeat across documents, with the occurrence that stays."""
-    return passage_dedup.repeated_passages(_table(spark, folder, "documents")).drop("t1", "t2")
+    return passage_dedup.repeated_passages(_table(spark, folder, "documents")).drop("text_hash")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,14 +15,14 @@ from sectorscope.session import run_folder
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage: later steps read files that every executor can
     reach, with sizes that the optimizer knows.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

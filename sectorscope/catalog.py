@@ -309,6 +309,15 @@ def snapshot_write_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_snapshot_json(spark, path)
 
 
+def full_daily_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run snapshot and report as one job into a fresh folder and return the published report."""
+    from sectorscope.plans.daily_run import published_report, run_daily
+
+    root = run_folder(spark, "daily_run")
+    run_daily(spark, bars(spark, folder), instruments(spark, folder), sectors(spark, folder), root)
+    return spark.read.parquet(f"{published_report(spark, root)}/report.parquet")
+
+
 def sector_basket_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot of each sector as one fund of its members, written for the report and returned unrounded."""
     from sectorscope.plans.sector_baskets import run_sector_baskets
@@ -719,6 +728,22 @@ def signal_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return backtest(_ticker_indicators(spark, folder))
 
 
+def signal_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade that following the panel would have made: buy undervalued, sell overheated."""
+    from sectorscope.operators.performance import signal_trades as trades
+
+    return trades(_ticker_indicators(spark, folder))
+
+
+def instrument_factsheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Performance and risk of every instrument over the report's 300 trading days."""
+    from sectorscope.operators.performance import instrument_factsheet as factsheet
+
+    b = bars(spark, folder)
+    axis = rep.axis_dates(b)
+    return factsheet(current_bars(b), axis[0] if axis else None)
+
+
 def co_moving_instruments(spark: SparkSession, folder: str) -> DataFrame:
     """For every instrument, the ten others whose daily returns move most closely with it."""
     from sectorscope.operators.comovement import co_moving_instruments as partners

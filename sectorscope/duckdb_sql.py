@@ -937,3 +937,60 @@ SELECT s.run_id, s.state, s.n_lines, s.n_logged, count(*) FILTER (WHERE w.is_new
        count(*) FILTER (WHERE NOT w.is_new) AS n_replaced
 FROM states s LEFT JOIN wins w ON s.run_id = w.run_id GROUP BY ALL
 """
+
+# A trade follows from the one before it, step by step.
+SIGNAL_TRADES_SQL = f"""
+WITH RECURSIVE {CURRENT_BARS}, {_indicator_ctes('cur', 'ticker')},
+signals AS (SELECT ticker, trade_date, {ROUNDED_STATUS} AS status FROM i3 WHERE rsi IS NOT NULL AND pct_b IS NOT NULL),
+fills AS (
+  SELECT s.ticker, s.trade_date, s.status, min(c.trade_date) AS day FROM signals s
+  JOIN cur c ON c.ticker = s.ticker AND c.trade_date > s.trade_date AND c.open > 0
+  WHERE s.status <> 'normal' GROUP BY ALL
+),
+steps AS (
+  SELECT ticker, 1 AS n, min(day) AS day FROM fills WHERE status = 'undervalued' GROUP BY ticker
+  UNION ALL
+  SELECT s.ticker, s.n + 1, (SELECT min(f.day) FROM fills f WHERE f.ticker = s.ticker AND f.trade_date >= s.day
+                             AND f.status = CASE WHEN s.n % 2 = 1 THEN 'overheated' ELSE 'undervalued' END)
+  FROM steps s WHERE s.day IS NOT NULL
+),
+done AS (SELECT s.ticker, s.n, s.day, c.open AS price FROM steps s JOIN cur c ON c.ticker = s.ticker AND c.trade_date = s.day)
+SELECT a.ticker, a.day AS entry_date, a.price AS entry_price, b.day AS exit_date, b.price AS exit_price,
+       (b.price / a.price - 1) * 100 AS return_pct
+FROM done a LEFT JOIN done b ON b.ticker = a.ticker AND b.n = a.n + 1 WHERE a.n % 2 = 1
+"""
+
+INSTRUMENT_FACTSHEET_SQL = f"""
+WITH {CURRENT_BARS},
+period AS (SELECT min(trade_date) AS first_day FROM (SELECT DISTINCT trade_date FROM daily_bars ORDER BY trade_date DESC LIMIT 300) t),
+own AS (SELECT ticker, trade_date, close, coalesce(dividends, 0) AS dividends FROM cur, period WHERE trade_date >= first_day),
+prices AS (
+  SELECT *, lag(close) OVER w AS before, lag(trade_date) OVER w AS last_day, max(close) OVER w AS top
+  FROM own WHERE close IS NOT NULL WINDOW w AS (PARTITION BY ticker ORDER BY trade_date)
+),
+moves AS (
+  SELECT p.*, (close / top - 1) * 100 AS fall,
+         (close + (SELECT sum(o.dividends) FROM own o WHERE o.ticker = p.ticker AND o.trade_date > p.last_day AND o.trade_date <= p.trade_date)) / before AS growth
+  FROM prices p
+)
+SELECT ticker, min(trade_date) AS first_date, max(trade_date) AS last_date,
+       arg_max(close, trade_date) / arg_min(close, trade_date) * 100 AS price_index,
+       100 * coalesce(product(growth), 1) AS total_index, stddev_samp((close / before - 1) * 100) AS volatility,
+       min(fall) AS max_drawdown, first(trade_date ORDER BY fall, trade_date) AS trough_date
+FROM moves GROUP BY ticker
+"""
+
+FULL_DAILY_RUN_SQL = f"""
+WITH panel AS ({TODAYS_SIGNALS_SQL}), {CURRENT_BARS},
+days AS (SELECT DISTINCT trade_date FROM daily_bars ORDER BY trade_date DESC LIMIT 300),
+prices AS (SELECT i.code, c.trade_date, {_r('c.close', 1)} AS price FROM cur c JOIN instruments i ON c.ticker = i.ticker),
+priced AS (
+  SELECT p.*, CASE WHEN b.price > 0 THEN {_r('n.price / b.price * 100', 2)} END AS index_val
+  FROM panel p
+  LEFT JOIN prices b ON b.code = p.code AND b.trade_date = (SELECT min(trade_date) FROM days)
+  LEFT JOIN prices n ON n.code = p.code AND n.trade_date = (SELECT max(trade_date) FROM days)
+),
+top AS (SELECT code, row_number() OVER (ORDER BY index_val DESC NULLS LAST, code) AS rank FROM priced WHERE status = 'overheated')
+SELECT p.code, p.sector, p.trade_date, p.report_date, p.change_pct, p.direction, p.rsi, p.pct_b, p.status, p.index_val, t.rank
+FROM priced p LEFT JOIN top t ON t.code = p.code AND t.rank <= 3
+"""

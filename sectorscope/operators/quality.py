@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.functions.numeric import nan_to_null
-from sectorscope.operators.bars import as_date, attach_codes, lookback_filter
+from sectorscope.operators.bars import as_date, attach_codes, attach_first_code, lookback_filter
 
 NONPOSITIVE_CLOSE = "nonpositive_close"
 NEGATIVE_VOLUME = "negative_volume"
@@ -154,7 +154,7 @@ def restated_series(raw: DataFrame, instruments: DataFrame, since: dt.datetime,
     per = changed.groupBy("ticker").agg(
         F.count_distinct("trade_date").cast("bigint").alias("n_changed"), F.min("trade_date").alias("first_changed")
     )
-    return attach_codes(per, instruments, "left").select("ticker", "code", "n_changed", "first_changed")
+    return attach_first_code(per, instruments).select("ticker", "code", "n_changed", "first_changed")
 
 
 def approx_distinct_tickers_by_date(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

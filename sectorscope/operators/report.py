@@ -242,7 +242,7 @@ DIFF_FIELDS = ("price", "change_pct", "dev_5", "dev_25", "dev_75", "rsi", "pct_b
 
 
 def snapshot_diff(records: DataFrame, latest_run: int | None = None) -> DataFrame:
-    """What the latest run changed in the deduplicated snapshot: added, removed or changed records.
+    """What the latest run changed in the deduplicated snapshot: added or changed records.
 
     Old is the dedup of lines from runs before the latest run (by default the
     greatest run_id of the records), new the dedup of all lines.  Only keys with a line in the latest run can differ, so both
@@ -261,12 +261,7 @@ def snapshot_diff(records: DataFrame, latest_run: int | None = None) -> DataFram
     for c in DIFF_FIELDS:
         term = F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
         same = term if same is None else (same & term)
-    change = (
-        F.when(F.col("_in_old").isNull(), F.lit("added"))
-        .when(F.col("_in_new").isNull(), F.lit("removed"))
-        .when(~same, F.lit("changed"))
-    )
-    marked = new.withColumn("_in_new", F.lit(True)).alias("n").join(
-        old.withColumn("_in_old", F.lit(True)).alias("o"), ["code", "trade_date"], "full_outer"
-    )
+    # Old records come from a part of the lines, so each of their keys is among the new ones.
+    change = F.when(F.col("_in_old").isNull(), F.lit("added")).when(~same, F.lit("changed"))
+    marked = new.alias("n").join(old.withColumn("_in_old", F.lit(True)).alias("o"), ["code", "trade_date"], "left")
     return marked.select("code", "trade_date", change.alias("change")).filter(F.col("change").isNotNull())

@@ -85,6 +85,7 @@ def run_daily_snapshot(
     count = written.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # Only codes without rows need their bars counted, and none of those has a complete row.
     missing = instruments.join(written, "code", "left_anti")
+    raw_bars = raw_bars.join(missing.select("ticker").distinct(), "ticker", "left_semi")
     if as_of is None:
         rows = universe_bars(raw_bars, missing, sectors, "1970-01-01", months).limit(0)
     else:

@@ -1,9 +1,10 @@
 """Restartable daily snapshot and incremental indicator maintenance.
 
 Resume: the snapshot is committed in batches of codes, each batch a JSON
-Lines folder whose ``_SUCCESS`` marker is its commit.  A restarted run reads
-which codes are committed, computes only the others (their bars are selected
-before any window runs) and commits them, so the union of batches equals an
+Lines folder whose ``_SUCCESS`` marker is its commit, beside a list of the
+codes that it covers.  A restarted run reads which codes are committed, with
+or without rows, computes only the others (their bars are selected before any
+window runs) and commits them, so the union of batches equals an
 uninterrupted run.  The run's as_of and stamp are stored at the start and
 reused by every resume.
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sectorscope.operators.bars import current_bars
+from sectorscope.operators.bars import current_bars, latest_versions, lookback
 from sectorscope.operators.indicators import technical_indicators
 from sectorscope.operators.snapshot import daily_snapshot, default_stamp, resolve_as_of, union_series, universe
 from sectorscope.plans.store import PartitionedStore, list_children, path_exists
@@ -53,6 +54,12 @@ def read_committed_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return union_series(*[read_snapshot_json(spark, p) for p in paths])
 
 
+def committed_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Codes that the committed batches cover, also those that gave no rows."""
+    paths = [os.path.join(root, "codes", os.path.basename(p)) for p in committed_batches(spark, root)]
+    return spark.read.schema("code string").parquet(*paths) if paths else spark.createDataFrame([], "code string")
+
+
 def start_or_load_run(spark: SparkSession, root: str, raw_bars: DataFrame, as_of=None, updated_at=None) -> dict:
     """The run's parameters: stored on first start, read back on every resume."""
     params_path = os.path.join(root, "params")
@@ -60,7 +67,7 @@ def start_or_load_run(spark: SparkSession, root: str, raw_bars: DataFrame, as_of
         return json.loads(spark.read.text(params_path).first()["value"])
     as_of = resolve_as_of(raw_bars, as_of)
     stamp = updated_at if updated_at is not None else default_stamp(as_of)
-    params = {"as_of": str(as_of), "updated_at": str(stamp)}
+    params = {"as_of": as_of and str(as_of), "updated_at": stamp and str(stamp)}
     spark.createDataFrame([(json.dumps(params),)], "value string").coalesce(1).write.mode("overwrite").text(params_path)
     return params
 
@@ -83,6 +90,8 @@ def commit_snapshot_batch(
     subset = instruments.join(codes.select("code").distinct(), "code", "left_semi")
     own_bars = raw_bars.join(subset.select("ticker").distinct(), "ticker", "left_semi")
     snap = daily_snapshot(own_bars, subset, sectors, params["as_of"], params["updated_at"])
+    # The list comes first: the batch counts as committed only once its rows are there too.
+    codes.select("code").distinct().write.mode("overwrite").parquet(os.path.join(root, "codes", batch_name))
     path = os.path.join(_batches_dir(root), batch_name)
     write_snapshot_json(snap, path)
     return path
@@ -105,8 +114,14 @@ def resume_daily_snapshot(
     each committed on its own.
     """
     params = start_or_load_run(spark, root, raw_bars, as_of, updated_at)
-    done = read_committed_snapshot(spark, root).select("code").distinct()
-    missing = universe(instruments, sectors).select("code").distinct().join(done, "code", "left_anti")
+    checkpoint_root(spark)
+    left = universe(instruments, sectors).join(committed_codes(spark, root), "code", "left_anti")
+    missing = left.select("code").distinct().checkpoint()
+    # Settled once for all batches; picking the current version again changes nothing.
+    own = raw_bars.join(left.select("ticker").distinct(), "ticker", "left_semi")
+    if params["as_of"]:
+        own = lookback(own, params["as_of"])
+    raw_bars = latest_versions(own).checkpoint()
     start = len(list_children(spark, _batches_dir(root)))
     for i in range(n_batches):
         part = missing.filter(F.pmod(F.xxhash64("code"), F.lit(n_batches)) == i)

@@ -20,6 +20,8 @@ def test_instruments_that_share_a_ticker_keep_their_series(spark):
     stale = quality.stale_series(raw, both, last + dt.timedelta(days=1))
     assert {r["code"] for r in stale.collect()} == {"A", "B"}
     assert bars.attach_first_code(raw, both).count() == 80
+    restated = quality.restated_series(raw, both, dt.datetime(2001, 1, 1, tzinfo=dt.timezone.utc), last)
+    assert [(r["ticker"], r["code"], r["n_changed"]) for r in restated.collect()] == [("A.T", "A", 80)]
 
 
 @pytest.mark.parametrize(

@@ -146,3 +146,28 @@ def test_incremental_update_with_mid_history_revisions(spark, scratch):
     cols = ["ticker", "trade_date", "close", "ma_75", "rsi", "sd_20", "pct_b", "volume_ratio", "change_pct", "dev_25"]
     got, want = set(store.read().select(*cols).collect()), set(full.select(*cols).collect())
     assert got == want
+
+
+def test_codes_without_rows_are_not_computed_again(spark, scratch, monkeypatch):
+    from sectorscope.plans import resume
+    from tests.helpers import bars_df, instruments_df, sectors_df, series_rows
+
+    # B has too few bars for any row, and C has none.
+    raw = bars_df(spark, series_rows("A.T", [100.0 + i % 9 for i in range(90)]) + series_rows("B.T", [5.0] * 10))
+    ins, sec, root = instruments_df(spark, ["A", "B", "C"]), sectors_df(spark), os.path.join(scratch, "run")
+    params = start_or_load_run(spark, root, raw)
+    commit_snapshot_batch(spark, root, raw, ins, sec, spark.createDataFrame([("B",), ("C",)], "code string"), params, "b000000")
+    computed = []
+    commit = resume.commit_snapshot_batch
+    monkeypatch.setattr(resume, "commit_snapshot_batch", lambda *a: computed.extend(r[0] for r in a[5].collect()) or commit(*a))
+    assert resume_daily_snapshot(spark, root, raw, ins, sec).count() == daily_snapshot(raw, ins, sec).count() == 16
+    assert computed == ["A"]
+    resume_daily_snapshot(spark, root, raw, ins, sec)
+    assert computed == ["A"]
+
+
+def test_a_run_over_no_bars_can_be_resumed(spark, scratch):
+    from tests.helpers import bars_df, instruments_df, sectors_df
+
+    for _ in range(2):
+        assert resume_daily_snapshot(spark, os.path.join(scratch, "run"), bars_df(spark, []), instruments_df(spark, ["A"]), sectors_df(spark)).count() == 0

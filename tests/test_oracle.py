@@ -81,6 +81,9 @@ CHECKED = [
     ("top_k_history_index_text", C.top_k_history_index_text, S.TOP_K_HISTORY_INDEX_TEXT_SQL),
     ("fetched_not_landed", C.fetched_not_landed, S.FETCHED_NOT_LANDED_SQL),
     ("signal_revision_audit", C.signal_revision_audit, S.SIGNAL_REVISION_AUDIT_SQL),
+    ("signal_trades", C.signal_trades, S.SIGNAL_TRADES_SQL),
+    ("instrument_factsheet", C.instrument_factsheet, S.INSTRUMENT_FACTSHEET_SQL),
+    ("full_daily_run", C.full_daily_run, S.FULL_DAILY_RUN_SQL),
 ]
 
 

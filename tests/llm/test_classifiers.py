@@ -87,3 +87,42 @@ def test_pruning_loses_no_match(spark, data_root):
             own = {f"{a} {b}" for a, b in zip(words, words[1:])}
             want += any(2 * len(own & t) >= 0.8 * (len(own) + len(t)) for _, t in templates)
     assert license_scan.license_notices(docs).count() == want > 0
+
+
+def test_notices_inside_longer_sentences(documents):
+    notices = [
+        ("MIT", "This project is licensed under the MIT License."),
+        ("MIT", "This project is licensed under the MIT License - see the LICENSE file for details"),
+        ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the "Software"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:'),
+        ("Apache-2.0", "This software is released under the Apache License 2.0."),
+        ("MIT", "// SPDX-License-Identifier: MIT"), ("GPL-2.0", "# SPDX-License-Identifier: GPL-2.0-only"), ("LGPL-2.1", "SPDX-License-Identifier: LGPL-2.1"),
+        (None, "SPDX-License-Identifier: Zlib"), (None, "The school is under the license of the city."),
+    ]
+    got = {r["doc_id"]: r["license"] for r in license_scan.license_notices(documents([(i, t) for i, (_, t) in enumerate(notices)])).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(notices) if name}
+
+
+def test_licence_matches_equal_brute_force(documents):
+    import random
+    import re
+
+    def best(text):
+        """Every template against every stretch of the sentence, without pruning."""
+        pairs, found = license_scan.template_bigrams(text), []
+        for name, template in license_scan.TEMPLATES:
+            own = license_scan.template_bigrams(template)
+            parts = [pairs, *[pairs[i : i + len(own)] for i in range(max(1, len(pairs) - len(own) + 1))]]
+            found.append((max(2 * len(set(p) & set(own)) / (len(set(p)) + len(set(own))) for p in parts), len(own), name))
+        return max(found)
+
+    rng, sentences = random.Random(3), []
+    for _ in range(250):  # made-up notices: templates with words added, dropped and exchanged
+        words = re.findall(r"[\w.]+", rng.choice(license_scan.TEMPLATES)[1].lower())
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = rng.choice([[], ["software"], ["the", "mit"], ["work"]])
+            words = words or ["the"]
+        sentences.append(" ".join(["we"] * rng.randrange(3) + words + ["here"] * rng.randrange(9)))
+    got = {r["doc_id"]: (round(r["dice"], 9), r["license"]) for r in license_scan.license_notices(documents([*enumerate(sentences)])).collect()}
+    want = {i: (round(b[0], 9), b[2]) for i, b in enumerate(map(best, sentences)) if b[0] >= 0.8}
+    assert got == want and 100 < len(want) < 250

@@ -205,7 +205,9 @@ def update_indicator_table(store: PartitionedStore, all_bars: DataFrame, new_row
         .filter(F.col("_rn") <= WARM_UP_ROWS)
         .select("ticker", "trade_date", "close", "volume")
     )
-    landed = all_bars.join(first, "ticker").filter(F.col("trade_date") >= F.col("_t0")).drop("_t0")
+    # The earliest change of all reaches the scan of the landed bars.
+    earliest = F.lit(first.agg(F.min("_t0")).first()[0]).cast("date")
+    landed = all_bars.filter(F.col("trade_date") >= earliest).join(first, "ticker").filter(F.col("trade_date") >= F.col("_t0")).drop("_t0")
     fresh = current_bars(landed).select("ticker", "trade_date", "close", "volume")
     redone = (
         technical_indicators(context.unionByName(fresh), key="ticker")

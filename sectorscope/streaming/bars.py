@@ -7,26 +7,35 @@ may land any time after its trade date and none may be dropped; the state
 holds one small struct per (ticker, trade_date), the size of the curated
 table (a RocksDB state store keeps it off the heap at scale).  Each
 micro-batch's updated keys go to an idempotent batch log, from which the
-derived outputs are refreshed only where the batch changed something.
+derived outputs are refreshed only where the batch changed something.  The
+log is laid out by month and folded every few batches, so a refresh reads the
+months that it needs, once, however many batches came before.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sectorscope.functions.numeric import nan_to_null
-from sectorscope.operators.snapshot import daily_snapshot, default_stamp
+from sectorscope.operators.snapshot import LOOKBACK_MONTHS, daily_snapshot, default_stamp
 from sectorscope.sources.bars import BAR_SCHEMA, DOUBLE_COLUMNS
 from sectorscope.streaming.batch_log import BATCH, compact, latest_by_batch, read_log, run_available, write_batch
 from sectorscope.sources.snapshot_json import SNAPSHOT_SCHEMA
 
 KEY = ["ticker", "trade_date"]
 VALUE_FIELDS = [f for f in BAR_SCHEMA.fieldNames() if f not in KEY]
-CURRENT_SCHEMA = T.StructType([f for f in BAR_SCHEMA.fields])
+MONTH = "month"
+CURRENT_SCHEMA = T.StructType([*BAR_SCHEMA.fields, T.StructField(MONTH, T.StringType())])
+#: Batches after which the log is folded during a run.
+FOLD_EVERY = 16
+
+
+def month_text(day) -> Column:
+    return F.date_format(day, "yyyy-MM")
 
 
 def current_versions_stream(stream: DataFrame) -> DataFrame:
@@ -38,25 +47,31 @@ def current_versions_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-def read_current(spark: SparkSession, log: str) -> DataFrame:
-    """Current bars as of the last committed batch."""
-    return latest_by_batch(read_log(spark, log, CURRENT_SCHEMA), KEY).select(*BAR_SCHEMA.fieldNames())
+def read_current(spark: SparkSession, log: str, months: Column | None = None) -> DataFrame:
+    """Current bars as of the last committed batch; ``months`` is a filter on the month, which skips whole folders."""
+    rows = read_log(spark, log, CURRENT_SCHEMA)
+    return latest_by_batch(rows if months is None else rows.filter(months), KEY).select(*BAR_SCHEMA.fieldNames())
 
 
 def run_bars_latest(spark: SparkSession, stream: DataFrame, root: str, on_batch=None) -> str:
     """Maintain current bars from a stream of landed rows; returns the batch log path."""
     log = os.path.join(root, "current")
 
+    def fold() -> None:
+        compact(spark, log, CURRENT_SCHEMA, lambda df: latest_by_batch(df, KEY), (MONTH,))
+
     def handle(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, log, batch_id)
+        write_batch(df.withColumn(MONTH, month_text("trade_date")), log, batch_id, (MONTH,))
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            fold()
         if on_batch is not None:
-            on_batch(read_log(spark, log, CURRENT_SCHEMA).filter(F.col(BATCH) == batch_id), batch_id, log)
+            on_batch(spark.read.schema(CURRENT_SCHEMA).parquet(os.path.join(log, f"{BATCH}={batch_id}")), batch_id, log)
 
     run_available(
         current_versions_stream(stream).writeStream.outputMode("update").foreachBatch(handle),
         os.path.join(root, "checkpoint"),
     )
-    compact(spark, log, CURRENT_SCHEMA, lambda df: latest_by_batch(df, KEY))
+    fold()
     return log
 
 
@@ -88,7 +103,8 @@ def run_market_totals(spark: SparkSession, stream: DataFrame, root: str) -> Data
         dates = [r[0] for r in updated.select("trade_date").distinct().collect()]
         if not dates:
             return
-        cur = read_current(spark, log).filter(F.col("trade_date").isin(dates))
+        months = F.col(MONTH).isin(sorted({f"{d:%Y-%m}" for d in dates}))
+        cur = read_current(spark, log, months).filter(F.col("trade_date").isin(dates))
         write_batch(daily_totals(cur), totals_log, batch_id)
 
     run_bars_latest(spark, stream, root, refresh)
@@ -120,7 +136,7 @@ def run_snapshot_refresh(
             return
         moved = state["as_of"] != as_of
         state["as_of"] = as_of
-        current = read_current(spark, log)
+        current = read_current(spark, log, F.col(MONTH) >= month_text(F.add_months(F.lit(as_of), -LOOKBACK_MONTHS)))
         if moved:
             subset = instruments
         else:

@@ -32,7 +32,8 @@ def stream_of(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def test_latest_bars_and_totals_across_batches_and_restart(spark, small, scratch):
+def test_latest_bars_and_totals_across_batches_and_restart(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr("sectorscope.streaming.bars.FOLD_EVERY", 2)
     raw = C.bars(spark, small)
     src = split_into_files(raw, os.path.join(scratch, "src"))
     root = os.path.join(scratch, "run")

@@ -10,6 +10,7 @@ daily runs, so a scheduler, a notebook or a test can call any of them by name.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -584,6 +585,26 @@ def bars_history_upsert(spark: SparkSession, folder: str, watermark: dt.datetime
     return store.read().drop("_month")
 
 
+def stored_bar_indicators(spark: SparkSession, folder: str, watermark: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Every indicator of every current bar, from a bar table bucketed by ticker.
+
+    The rows fetched before the watermark are stored first and those after it
+    are added, as a daily run does.  Equal to :func:`technical_indicators_all`,
+    but reading the table takes no shuffle.  The table has as many buckets as
+    the session's shuffles have partitions.
+    """
+    from sectorscope.plans.bar_table import append_bars, stored_bars
+
+    b = bars(spark, folder)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = run_folder(spark, "bar_table")
+    table = f"bars_{os.path.basename(path)}"
+    before = F.col("fetched_at") < F.lit(watermark)
+    append_bars(b.filter(before), table, path, buckets)
+    append_bars(b.filter(~before), table, path, buckets)
+    return technical_indicators(stored_bars(spark, table), key="ticker").select("ticker", "trade_date", *TICKER_INDICATORS)
+
+
 def snapshot_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the archive's runs, in run order, into the deduplicated snapshot history."""
     from sectorscope.plans.ingest import HISTORY_COLUMNS, merge_all_runs, snapshot_history_store

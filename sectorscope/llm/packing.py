@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sectorscope.llm.staging import staged
 
 #: Bytes that one Python worker spends on remembered chunks; a full memory is emptied, which changes no result.
-REMEMBERED = 128 << 20
+REMEMBERED = 256 << 20
 #: Bytes that an entry takes besides its chunk and ids: two objects and a place in the table.
 ENTRY = 200
 END_OF_DOCUMENT = 0

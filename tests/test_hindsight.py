@@ -97,7 +97,8 @@ def test_a_basket_follows_returns_and_not_prices(spark, scratch):
     assert written.count() == rows.count() == 35 and {r["code"] for r in written.select("code").collect()} == {"S01"}
 
 
-def test_partners_over_several_blocks_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("groups, group_blocks", [(8, 32), (2, 32), (1, 1), (1, 4)])
+def test_partners_over_several_blocks_equal_brute_force(spark, monkeypatch, groups, group_blocks):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((11, 60)) + 0.5 * rng.standard_normal(60)
     x[4], x[5], x[6] = x[3], 0.0, np.nan  # a copy, one that never moves, one without returns
@@ -106,6 +107,8 @@ def test_partners_over_several_blocks_equal_brute_force(spark, monkeypatch):
     rows = [(f"T{i:02d}", d, None if np.isnan(v) else float(v)) for i, row in enumerate(x) for d, v in zip(days, row)]
     changes = spark.createDataFrame(rows, "ticker string, trade_date date, change_pct double")
     monkeypatch.setattr(comovement, "BLOCK", 3)
+    monkeypatch.setattr(comovement, "GROUPS", groups)
+    monkeypatch.setattr(comovement, "GROUP_BLOCKS", group_blocks)
     got = [tuple(r) for r in comovement.co_moving_instruments(changes, k=3, min_days=45).orderBy("ticker", "rank").collect()]
     want = []
     for i in range(11):
@@ -118,3 +121,15 @@ def test_partners_over_several_blocks_equal_brute_force(spark, monkeypatch):
     assert [(t, r, o, n) for t, r, o, _, n in got] == [(t, r, o, n) for t, r, o, _, n in want] and len(got) > 20
     assert np.allclose([r[3] for r in got], [r[3] for r in want], atol=2e-9)
     assert comovement.co_moving_instruments(changes.limit(0)).count() == 0
+
+
+def test_a_series_is_sent_to_few_groups_however_many_blocks_there_are(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    days = [r[1] for r in series_rows("X", [1.0] * 20)]
+    rows = [(f"T{i:02d}", d, float(v)) for i in range(40) for d, v in zip(days, rng.standard_normal(20))]
+    changes = spark.createDataFrame(rows, "ticker string, trade_date date, change_pct double")
+    monkeypatch.setattr(comovement, "BLOCK", 2)
+    found = comovement.co_moving_instruments(changes, k=1, min_days=10)
+    assert found.count() == 40
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert ", 8) as int) AS own" in plan

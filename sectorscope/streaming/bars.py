@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from sectorscope.functions.numeric import nan_to_null
 from sectorscope.operators.snapshot import LOOKBACK_MONTHS, daily_snapshot, default_stamp
 from sectorscope.sources.bars import BAR_SCHEMA, DOUBLE_COLUMNS
-from sectorscope.streaming.batch_log import BATCH, compact, latest_by_batch, read_log, run_available, write_batch
+from sectorscope.streaming.batch_log import BATCH, compact, latest_by_batch, parts_to_read, read_log, run_available, write_batch
 from sectorscope.sources.snapshot_json import SNAPSHOT_SCHEMA
 
 KEY = ["ticker", "trade_date"]
@@ -50,7 +50,10 @@ def current_versions_stream(stream: DataFrame) -> DataFrame:
 def read_current(spark: SparkSession, log: str, months: Column | None = None) -> DataFrame:
     """Current bars as of the last committed batch; ``months`` is a filter on the month, which skips whole folders."""
     rows = read_log(spark, log, CURRENT_SCHEMA)
-    return latest_by_batch(rows if months is None else rows.filter(months), KEY).select(*BAR_SCHEMA.fieldNames())
+    rows = rows if months is None else rows.filter(months)
+    # A batch and a compaction hold each bar once.
+    settled = rows if parts_to_read(spark, log) < 2 else latest_by_batch(rows, KEY)
+    return settled.select(*BAR_SCHEMA.fieldNames())
 
 
 def run_bars_latest(spark: SparkSession, stream: DataFrame, root: str, on_batch=None) -> str:

@@ -16,6 +16,7 @@ from sectorscope.sources.snapshot_json import LINE_SCHEMA, snapshot_records
 from sectorscope.streaming.bars import read_current, run_bars_latest, run_market_totals, run_snapshot_refresh, daily_totals
 from sectorscope.streaming.fetch import run_fetch_status
 from sectorscope.streaming.snapshot import read_quarantine, run_snapshot_panel
+from tests.helpers import bars_df, series_rows
 
 
 def split_into_files(df, folder, pieces=4, seed=7):
@@ -91,3 +92,17 @@ def test_second_run_reads_from_the_compacted_log(spark, small, scratch):
     cols = ["ticker", "trade_date", "close", "volume", "fetched_at"]
     assert set(read_current(spark, log).select(*cols).collect()) == set(want.select(*cols).collect())
     assert set(totals.collect()) == set(daily_totals(want).collect())
+
+
+def test_a_log_of_one_batch_is_read_as_it_is(spark, scratch):
+    from sectorscope.streaming.batch_log import latest_compaction, parts_to_read
+
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "run")
+    bars_df(spark, series_rows("A.T", [1.0, 2.0])).coalesce(1).write.parquet(os.path.join(src, "a"))
+    log = run_bars_latest(spark, stream_of(spark, src, BAR_SCHEMA), root)
+    assert parts_to_read(spark, log) == 1 and latest_compaction(spark, log) is None
+    assert "Aggregate" not in read_current(spark, log)._jdf.queryExecution().optimizedPlan().toString()
+    bars_df(spark, series_rows("A.T", [1.0, 2.0, 3.0])).coalesce(1).write.parquet(os.path.join(src, "b"))
+    run_bars_latest(spark, stream_of(spark, src, BAR_SCHEMA), root)
+    assert parts_to_read(spark, log) == 1 and latest_compaction(spark, log) is not None
+    assert sorted(r["close"] for r in read_current(spark, log).collect()) == [1.0, 2.0, 3.0]

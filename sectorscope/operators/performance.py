@@ -59,9 +59,10 @@ def signal_trades(indicators: DataFrame) -> DataFrame:
     Each trade depends on the one before, so a ticker's signals are folded in
     order; there are at most as many as it has trading days.
     """
-    later = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(1, Window.unboundedFollowing)
+    # Newest first, so that the next fill is carried along instead of being looked for from every row on.
+    later = Window.partitionBy("ticker").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     fill = F.struct(F.col("trade_date").alias("day"), F.col("open").alias("price"))
-    signals = with_status(indicators).withColumn("fill", F.first(F.when(F.col("open") > 0, fill), ignorenulls=True).over(later))
+    signals = with_status(indicators).withColumn("fill", F.last(F.when(F.col("open") > 0, fill), ignorenulls=True).over(later))
     signals = signals.filter(F.col("status").isin(OVERHEATED, UNDERVALUED) & F.col("fill").isNotNull())
     ordered = signals.groupBy("ticker").agg(F.array_sort(F.collect_list(F.struct("trade_date", "status", "fill"))).alias("signals"))
 

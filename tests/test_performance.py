@@ -72,3 +72,8 @@ def test_earlier_days_are_run_with_their_own_chart(spark, small, scratch):
     out = daily_run.run_daily(spark, b, ins, sec, scratch, day, dt.datetime(2026, 1, 1, 9, 0))
     labels = spark.read.parquet(f"{out}/chart_series.parquet").select(F.max(F.array_max("labels"))).first()[0]
     assert labels <= day.strftime("%Y/%m/%d") and spark.read.parquet(f"{out}/report.parquet").agg(F.max("trade_date")).first()[0] <= day
+
+
+def test_the_next_fill_is_carried_and_not_looked_for_from_every_row(spark, small):
+    plan = C.signal_trades(spark, small)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan

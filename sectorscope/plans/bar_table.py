@@ -15,6 +15,13 @@ from sectorscope.operators.bars import BAR_KEY, current_bars, latest_versions
 #: Buckets of a new table.  A bucket is one task's share of a job, so that a
 #: table of 100 GB has some 200 MB in each.
 BUCKETS = 512
+#: Landed rows for each bucket of a table that is sized by its rows.
+BUCKET_ROWS = 500_000
+
+
+def buckets_for(raw: DataFrame, at_least: int = 1) -> int:
+    """Buckets for a table of the rows of ``raw``: their number grows with the rows, so that a bucket does not."""
+    return max(at_least, -(-raw.count() // BUCKET_ROWS))
 
 
 def append_bars(raw: DataFrame, table: str, path: str, buckets: int = BUCKETS) -> None:

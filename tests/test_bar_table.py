@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sectorscope import catalog as C
 from sectorscope.operators.bars import current_bars
 from sectorscope.operators.indicators import technical_indicators
-from sectorscope.plans.bar_table import append_bars, stored_bars
+from sectorscope.plans.bar_table import append_bars, buckets_for, stored_bars
 from tests.helpers import bars_df, series_rows
 from tests.test_plans import plan_text
 
@@ -50,3 +50,9 @@ def test_a_revision_replaces_its_bar_and_an_older_one_does_not(spark, scratch):
 def test_the_query_equals_the_one_on_landed_bars(spark, small):
     got, want = C.stored_bar_indicators(spark, small), C.technical_indicators_all(spark, small)
     assert got.exceptAll(want).count() == 0 and got.count() == want.count()
+
+
+def test_a_table_of_more_rows_gets_more_buckets(spark, monkeypatch):
+    monkeypatch.setattr("sectorscope.plans.bar_table.BUCKET_ROWS", 10)
+    rows = bars_df(spark, series_rows("A.T", [10.0] * 31))
+    assert [buckets_for(rows), buckets_for(rows, at_least=8), buckets_for(rows.limit(0))] == [4, 8, 1]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.operators.report import dedup_latest
-from sectorscope.plans.ingest import MONTH, SNAPSHOT_HISTORY_SCHEMA, month_of
+from sectorscope.plans.ingest import DAY, SNAPSHOT_HISTORY_SCHEMA, day_of
 from sectorscope.plans.store import PartitionedStore
 from sectorscope.session import run_folder
 from sectorscope.sources.snapshot_json import snapshot_records
@@ -72,15 +72,15 @@ def merge_complete_runs(store: PartitionedStore, lines: DataFrame, run_log: Data
     if todo:
         path = run_folder(spark, "complete_runs")
         own = lines.join(F.broadcast(spark.createDataFrame([(r,) for r in todo], "run_id bigint")), "run_id", "left_semi")
-        best_of_run = dedup_latest(snapshot_records(own), keys=("code", "trade_date", "run_id")).withColumn(MONTH, month_of())
+        best_of_run = dedup_latest(snapshot_records(own), keys=("code", "trade_date", "run_id")).withColumn(DAY, day_of())
         best_of_run.select(*SNAPSHOT_HISTORY_SCHEMA.fieldNames()).write.parquet(path)
         records = spark.read.schema(SNAPSHOT_HISTORY_SCHEMA).parquet(path)
-        months = [r[0] for r in records.select(MONTH).distinct().collect()]
-        history = store.read(months, m)
+        days = [r[0] for r in records.select(DAY).distinct().collect()]
+        history = store.read(days, m)
         changes = {str(r["run_id"]): [r["n_inserted"], r["n_replaced"]] for r in run_changes(records, history).collect()}
-        best = dedup_latest(history.unionByName(records).drop(MONTH)).withColumn(MONTH, month_of())
+        best = dedup_latest(history.unionByName(records).drop(DAY)).withColumn(DAY, day_of())
         meta = {"runs": sorted(merged.union(todo)), "changes": m["meta"].get("changes", {}) | changes}
-        m = store.commit(best, meta, months, m)
+        m = store.commit(best, meta, days, m)
     counts = [(int(run), *n) for run, n in m["meta"].get("changes", {}).items()]
     changed = spark.createDataFrame(counts, "run_id bigint, n_inserted bigint, n_replaced bigint")
     return states.join(F.broadcast(changed), "run_id", "left").na.fill(0, ["n_inserted", "n_replaced"])

@@ -88,26 +88,38 @@ def upsert_bars(store: PartitionedStore, batch: DataFrame, batch_id: str, waterm
 
 # ---------------------------------------------------------------- snapshot history merge
 
+DAY = "_day"
+
+
+def day_of(col: str = "trade_date") -> Column:
+    """Partition value of a record: its trade day, or 'none' for a missing date."""
+    return F.coalesce(F.date_format(F.col(col), "yyyy-MM-dd"), F.lit("none"))
+
+
 SNAPSHOT_HISTORY_SCHEMA = T.StructType(
     [
         *SNAPSHOT_SCHEMA.fields,
         T.StructField("line_id", T.LongType()),
         T.StructField("run_id", T.LongType()),
-        T.StructField(MONTH, T.StringType()),
+        T.StructField(DAY, T.StringType()),
     ]
 )
-HISTORY_COLUMNS = tuple(f.name for f in SNAPSHOT_HISTORY_SCHEMA.fields if f.name != MONTH)
+HISTORY_COLUMNS = tuple(f.name for f in SNAPSHOT_HISTORY_SCHEMA.fields if f.name != DAY)
 
 
 def snapshot_history_store(spark: SparkSession, root: str) -> PartitionedStore:
-    return PartitionedStore(spark, root, SNAPSHOT_HISTORY_SCHEMA, MONTH)
+    """The history by trade day: a run restates a few days, and a merge rewrites only those.
+
+    It has a folder of its own in ``root``, so that a history stored by month is merged anew and not mixed with it.
+    """
+    return PartitionedStore(spark, os.path.join(root, "by_day"), SNAPSHOT_HISTORY_SCHEMA, DAY)
 
 
-def _merge_records(store: PartitionedStore, m: dict, records: DataFrame, months: list[str], runs: list[int]) -> dict:
-    """Merge parsed records of ``months`` into the history and record their runs in the same commit."""
-    both = store.read(months, m).unionByName(records.select(*SNAPSHOT_HISTORY_SCHEMA.fieldNames()))
-    merged = dedup_latest(both.drop(MONTH)).withColumn(MONTH, month_of())
-    return store.commit(merged, {"runs": sorted({*m["meta"].get("runs", []), *runs})}, months, m)
+def _merge_records(store: PartitionedStore, m: dict, records: DataFrame, days: list[str], runs: list[int]) -> dict:
+    """Merge parsed records of ``days`` into the history and record their runs in the same commit."""
+    both = store.read(days, m).unionByName(records.select(*SNAPSHOT_HISTORY_SCHEMA.fieldNames()))
+    merged = dedup_latest(both.drop(DAY)).withColumn(DAY, day_of())
+    return store.commit(merged, {"runs": sorted({*m["meta"].get("runs", []), *runs})}, days, m)
 
 
 def merge_snapshot_runs(store: PartitionedStore, lines: DataFrame, run_ids: list[int]) -> dict:
@@ -122,9 +134,9 @@ def merge_snapshot_runs(store: PartitionedStore, lines: DataFrame, run_ids: list
     todo = sorted(r for r in run_ids if r not in done)
     if not todo:
         return m
-    recs = snapshot_records(lines.filter(F.col("run_id").isin(todo))).withColumn(MONTH, month_of())
-    months = [r[0] for r in recs.select(MONTH).distinct().collect()]
-    return _merge_records(store, m, recs, months, todo)
+    recs = snapshot_records(lines.filter(F.col("run_id").isin(todo))).withColumn(DAY, day_of())
+    days = [r[0] for r in recs.select(DAY).distinct().collect()]
+    return _merge_records(store, m, recs, days, todo)
 
 
 def merge_all_runs(store: PartitionedStore, lines: DataFrame) -> dict:
@@ -137,10 +149,10 @@ def merge_all_runs(store: PartitionedStore, lines: DataFrame) -> dict:
     m = store.manifest()
     pending = lines.filter(~F.col("run_id").isin(m["meta"].get("runs", [])))
     path = run_folder(store.spark, "pending_runs")
-    parsed = snapshot_records(pending).withColumns({MONTH: month_of(), "_run": F.col("run_id")})
+    parsed = snapshot_records(pending).withColumns({DAY: day_of(), "_run": F.col("run_id")})
     parsed.hint("rebalance", "_run").write.partitionBy("_run").parquet(path)
     records = store.spark.read.schema(parsed.schema).parquet(path)
-    months = {r[0]: r[1] for r in records.groupBy("_run").agg(F.collect_set(MONTH)).collect()}
+    days = {r[0]: r[1] for r in records.groupBy("_run").agg(F.collect_set(DAY)).collect()}
     for (run,) in pending.select("run_id").distinct().orderBy("run_id").collect():
-        m = _merge_records(store, m, records.filter(F.col("_run") == run), months.get(run, []), [run])
+        m = _merge_records(store, m, records.filter(F.col("_run") == run), days.get(run, []), [run])
     return m

@@ -171,3 +171,15 @@ def test_a_run_over_no_bars_can_be_resumed(spark, scratch):
 
     for _ in range(2):
         assert resume_daily_snapshot(spark, os.path.join(scratch, "run"), bars_df(spark, []), instruments_df(spark, ["A"]), sectors_df(spark)).count() == 0
+
+
+def test_a_merge_rewrites_only_the_days_of_its_run(spark, scratch):
+    # Made-up archive lines: the second run restates one of two days of the same month.
+    body = lambda day, price: f'{{"コード": "A", "日付": "2026-07-0{day}", "現在値": {price}}}'
+    rows = [(1, 1, body(1, 10.0)), (2, 1, body(2, 20.0)), (3, 2, body(2, 21.0))]
+    lines = spark.createDataFrame(rows, "line_id bigint, run_id bigint, body string").withColumn("landed_at", F.current_timestamp())
+    store = snapshot_history_store(spark, os.path.join(scratch, "history"))
+    merge_all_runs(store, lines)
+    parts = store.manifest()["parts"]
+    assert parts == {"2026-07-01": "v000001", "2026-07-02": "v000002"}
+    assert sorted((str(r["trade_date"]), r["price"]) for r in store.read().collect()) == [("2026-07-01", 10.0), ("2026-07-02", 21.0)]

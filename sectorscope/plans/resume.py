@@ -180,7 +180,9 @@ def build_indicator_table(store: PartitionedStore, bars_raw: DataFrame, update_i
     """Full build of the stored indicator table from the given landed rows."""
     ind = technical_indicators(current_bars(bars_raw), key="ticker").select(*INDICATOR_STORE_COLUMNS)
     ind = ind.withColumn("_month", _month())
-    return store.commit(ind, {"updates": [update_id]}, parts=_months(ind))
+    # Every landed day has a row in the table, so the months need no version pick.
+    months = _months(bars_raw.withColumn("_month", _month()))
+    return store.commit(ind, {"updates": [update_id]}, parts=months, gather=False)
 
 
 def update_indicator_table(store: PartitionedStore, all_bars: DataFrame, new_rows: DataFrame, update_id: str) -> dict:

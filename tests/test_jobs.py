@@ -26,8 +26,10 @@ from sectorscope.plans.resume import (
     start_or_load_run,
     update_indicator_table,
 )
+from sectorscope.plans.store import PartitionedStore
 from sectorscope.sources.bars import DOUBLE_COLUMNS
 from sectorscope.sources.snapshot_json import snapshot_records
+from tests.helpers import bars_df, series_rows
 
 CUT = dt.datetime(2026, 12, 23, tzinfo=dt.timezone.utc)
 
@@ -183,3 +185,12 @@ def test_a_merge_rewrites_only_the_days_of_its_run(spark, scratch):
     parts = store.manifest()["parts"]
     assert parts == {"2026-07-01": "v000001", "2026-07-02": "v000002"}
     assert sorted((str(r["trade_date"]), r["price"]) for r in store.read().collect()) == [("2026-07-01", 10.0), ("2026-07-02", 21.0)]
+
+
+def test_the_first_indicator_table_is_written_without_another_shuffle(spark, scratch, monkeypatch):
+    written = []
+    commit = PartitionedStore.commit
+    monkeypatch.setattr(PartitionedStore, "commit", lambda *a, **kw: written.append(kw) or commit(*a, **kw))
+    store = indicator_store(spark, os.path.join(scratch, "indicators"))
+    build_indicator_table(store, bars_df(spark, series_rows("A.T", [10.0] * 40)), "first")
+    assert [(sorted(kw["parts"]), kw["gather"]) for kw in written] == [(["2001-01", "2001-02"], False)] and store.read().count() == 40

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.llm.graph import connected_components
-from sectorscope.llm.staging import ASCII_SPACE, ascii_lower, sorted_groups, staged
+from sectorscope.llm.staging import ASCII_SPACE, ascii_lower, likely_matches, sorted_groups, staged
 
 #: Words of the windows by which passages are found inside and across lines.
 WINDOW = 25
@@ -176,11 +176,12 @@ def _similar_links(classes: DataFrame, found: DataFrame, shingle: int, similarit
     """(node, leader) links that join what pairs of similar paragraphs with a common band join."""
     rows = classes.select("node", F.posexplode("bands").alias("band", "value")).select(F.xxhash64("band", "value").alias("key"), "node")
     leaders = rows.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1").select("key", "leader")
-    # Most bands and lines meet no other.  Written first, the few that do have a
-    # known size, and Spark can send them to the others instead of shuffling all.
-    rows = staged(rows.join(staged(leaders, "passage-leaders"), "key"), "passage-candidates")
+    # Most bands and lines meet no other.  Written first, the few that do sort
+    # out nearly all others before the joins, which so shuffle little.
+    leaders = staged(leaders, "passage-leaders")
+    rows = staged(likely_matches(rows, leaders, "key").join(leaders, "key"), "passage-candidates")
     nodes = staged(rows.select("node").distinct(), "passage-nodes")
-    lines = found.select("node", "line").join(nodes, "node").groupBy("node").agg(F.first("line").alias("line"))
+    lines = likely_matches(found.select("node", "line"), nodes, "node").join(nodes, "node").groupBy("node").agg(F.first("line").alias("line"))
     texts = staged(_shingles(lines, shingle), "passage-shingles")
     pairs = rows.where("node <> leader").select("node", "leader").distinct()
     both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("shingles").alias("others")), "leader")
@@ -216,7 +217,8 @@ def _repeated_windows(windows: DataFrame, lines: DataFrame) -> DataFrame:
     def shared(places: DataFrame) -> DataFrame:
         ends = places.groupBy("node").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last")).where("kept_doc_id < last")
         # Written first: the join then knows its size, and a very common window can be split over tasks.
-        return places.join(staged(ends.select("node", "kept_doc_id"), "passage-windows"), "node")
+        ends = staged(ends.select("node", "kept_doc_id"), "passage-windows")
+        return likely_matches(places, ends, "node").join(ends, "node")
 
     gone = staged(_spans(lines), "passage-lines")
     overlap = F.exists("_spans", lambda x: (x["pos"] < F.col("pos") + WINDOW) & (F.col("pos") < x["pos"] + x["n_words"]))

@@ -13,6 +13,8 @@ from sectorscope.session import run_folder
 
 #: The code points that end and pad words in the text operators: space and the controls 9 to 13.
 ASCII_SPACE = " \t\n\x0b\x0c\r"
+#: Most words of 64 bits in the table that sorts out rows before a join.
+MOST_WORDS = 1 << 20
 
 
 def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
@@ -26,6 +28,23 @@ def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """``rows`` without most of those whose ``name`` is not in ``keys``; a join with ``keys`` then has few rows to shuffle.
+
+    A broadcast table holds one bit for each remainder of a hash, about 16 bits
+    a key and never more than ``MOST_WORDS`` words of 64.  With more keys it
+    only keeps more rows that match nothing.  ``keys`` is best a written table.
+    """
+    words = min(keys.count() // 4 + 1, MOST_WORDS)
+    place = F.pmod(F.xxhash64(name), F.lit(64 * words))
+    marks = keys.select(place.alias("_place")).groupBy(F.shiftright("_place", 6).alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(_place % 64 AS INT))")).alias("_bits")
+    )
+    placed = rows.withColumn("_place", place)
+    met = placed.join(F.broadcast(marks), F.shiftright("_place", 6) == F.col("_word"))
+    return met.where(F.getbit("_bits", F.col("_place") % 64) == 1).select(*rows.columns)
+
+
 def wide_hash(prefix: str, *cols: Column) -> list[Column]:
     """128 bits of hash as two bigint columns, ``<prefix>1`` and ``<prefix>2``."""
     return [F.xxhash64(*cols).alias(f"{prefix}1"), F.xxhash64(F.lit(prefix), *cols).alias(f"{prefix}2")]

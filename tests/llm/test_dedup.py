@@ -4,8 +4,9 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
-from sectorscope.llm import graph, line_dedup, passage_dedup, simhash
+from sectorscope.llm import graph, line_dedup, passage_dedup, simhash, staging
 
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -92,6 +93,16 @@ def test_shared_lines_equal_brute_force(documents):
         assert got[i]["length"] == "x"
 
 
+def test_rows_without_a_match_are_sorted_out_before_a_join(spark, monkeypatch):
+    rows, keys = spark.range(20_000).withColumn("x", F.col("id") % 7), spark.range(0, 20_000, 100)
+    left = {r["id"] for r in staging.likely_matches(rows, keys, "id").collect()}
+    assert left >= set(range(0, 20_000, 100)) and len(left) < 3_000
+    monkeypatch.setattr(staging, "MOST_WORDS", 1)
+    crowded = staging.likely_matches(rows, keys, "id")
+    assert crowded.columns == ["id", "x"] and crowded.join(keys, "id").count() == 200
+    assert staging.likely_matches(rows, keys.limit(0), "id").count() == 0
+
+
 def test_repeated_passages_stay_once_and_other_text_is_untouched(documents):
     rng = random.Random(4)
     passage = prose(rng, 60)

@@ -231,4 +231,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_i
     """
     ids = ["ids"] if with_ids else []
     pieces = token_pieces(docs, tokenizer, capacity).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *ids)
-    return pack(staged(pieces, "token-pieces"), capacity)
+    # Token ids are small numbers in four bytes each, which zstd stores in far less room than snappy.
+    return pack(staged(pieces, "token-pieces", "zstd"), capacity)

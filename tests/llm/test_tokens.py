@@ -71,6 +71,12 @@ def test_packed_pieces_are_whole_gapless_and_few(rows, tokenizers_dir):
     assert len(sequences) <= -(-sum(r["length"] for r in got) // 256) + 1
 
 
+def test_token_pieces_are_stored_small(rows, tokenizers_dir):
+    packed = packing.pack_documents(rows, os.path.join(tokenizers_dir, "word_bpe_49k.json"), with_ids=True)
+    files = packed.inputFiles()
+    assert files and all(".zstd." in f for f in files)
+
+
 def test_repeated_rows_get_places_of_their_own(spark):
     pieces = spark.createDataFrame([(1, 3)] * 5 + [(2, 7)], "doc_id long, length long")
     got = packing.pack(pieces, capacity=10).collect()

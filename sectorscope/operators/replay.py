@@ -7,17 +7,20 @@ days, which is the size of the answer itself.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.functions.numeric import round_half_even
 from sectorscope.functions.signals import is_overheated, signal_status
-from sectorscope.operators.bars import current_bars, max_trade_date
-from sectorscope.operators.indicators import technical_indicators
+from sectorscope.operators.bars import clean_values, latest_versions, max_trade_date
+from sectorscope.operators.indicators import VOLUME_WINDOW, technical_indicators
 from sectorscope.operators.report import AXIS_DATES, TOP_K
 from sectorscope.operators.snapshot import LOOKBACK_MONTHS, universe
-from sectorscope.plans.daily_snapshot import complete_flag
 from sectorscope.session import checkpoint_root
+from sectorscope.sources.bars import VALUE_COLUMNS
 
 WINDOW_ROWS = 75
 
@@ -32,17 +35,44 @@ def numbered_days(days: DataFrame, col: str = "trade_date") -> DataFrame:
     return d.withColumn("day_pos", F.row_number().over(Window.orderBy("day")).cast("int"))
 
 
+def panel_bars(raw: DataFrame) -> DataFrame:
+    """Bars with only the values that the panel is made from, bad ones as NULL.
+
+    Of the other landed values the panel needs only whether one is missing;
+    ``_whole`` tells that none is.
+    """
+    whole = reduce(and_, [F.col(c).isNotNull() for c in VALUE_COLUMNS])
+    unread = [c for c in VALUE_COLUMNS if c not in ("close", "volume")]
+    return clean_values(raw).withColumn("_whole", whole).drop(*unread)
+
+
 def indicator_history(current: DataFrame, key: str = "ticker") -> DataFrame:
-    """Panel values of every row of current bars, with what decides whether a lookback keeps them.
+    """Panel values of every row of current ``panel_bars``, with what decides whether a lookback keeps them.
 
     ``_start`` is the first date of the row's 75-row window (NULL for the
     first 74 rows) and ``_complete`` tells that no value or indicator is missing.
+    Moving averages exist where the newest gap lies before their window, so
+    Spark computes only those that the panel values need.
     """
     w = Window.partitionBy(key).orderBy("trade_date")
-    rows = technical_indicators(current, key=key).withColumn("_start", F.lag("trade_date", WINDOW_ROWS - 1).over(w))
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def unbroken(col: str, first_day: str) -> Column:
+        return F.coalesce(F.col(f"_{col}_gap") < F.col(first_day), F.lit(True))
+
+    # Added before the indicators, these share the first of their windows.
+    dated = current.withColumns(
+        {
+            "_start": F.lag("trade_date", WINDOW_ROWS - 1).over(w),
+            "_volume_start": F.lag("trade_date", VOLUME_WINDOW - 1).over(w),
+            **{f"_{c}_gap": F.last(F.when(F.col(c).isNull(), F.col("trade_date")), ignorenulls=True).over(so_far) for c in ("close", "volume")},
+        }
+    )
+    rows = technical_indicators(dated, key=key)
+    known = F.col("rsi").isNotNull() & F.col("pct_b").isNotNull() & F.col("change_pct").isNotNull()
     return rows.withColumns(
         {
-            "_complete": complete_flag() & F.col("_start").isNotNull(),
+            "_complete": F.col("_whole") & known & F.col("_start").isNotNull() & unbroken("close", "_start") & unbroken("volume", "_volume_start"),
             "change_pct": round_half_even("change_pct", 2),
             "rsi": round_half_even("rsi", 1),
             "pct_b": round_half_even("pct_b", 2),
@@ -78,7 +108,7 @@ def panel_replay(
     last_day = F.lit(max_trade_date(raw_bars)).cast("date")
     univ = universe(instruments, sectors).select("ticker", "code")
     own = raw_bars.join(univ.select("ticker").distinct(), "ticker", "left_semi")
-    complete = indicator_history(current_bars(own)).filter("_complete")
+    complete = indicator_history(latest_versions(panel_bars(own))).filter("_complete")
     complete = complete.select("ticker", "trade_date", "_start", "change_pct", "rsi", "pct_b")
     found = newest_on_each_day(complete, "ticker", F.col("trade_date"), last_day, raw_bars, months)
     return found.join(univ, "ticker").select(

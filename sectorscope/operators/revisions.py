@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.functions.signals import signal_status
-from sectorscope.operators.bars import clean_values, latest_versions, max_trade_date
-from sectorscope.operators.replay import WINDOW_ROWS, indicator_history, newest_on_each_day
+from sectorscope.operators.bars import latest_versions, max_trade_date
+from sectorscope.operators.replay import indicator_history, newest_on_each_day, panel_bars
 from sectorscope.operators.snapshot import LOOKBACK_MONTHS, universe
 from sectorscope.session import checkpoint_root
 
@@ -29,9 +29,11 @@ def known_versions(raw_bars: DataFrame) -> DataFrame:
     """
     fetched = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
     dated = raw_bars.withColumn("known_from", F.greatest("trade_date", fetched))
-    newest = clean_values(latest_versions(dated, keys=("ticker", "trade_date", "known_from")))
-    of_bar = Window.partitionBy("ticker", "trade_date").orderBy("known_from")
-    return newest.withColumn("known_until", F.lead("known_from").over(of_bar))
+    newest = latest_versions(panel_bars(dated), keys=("ticker", "trade_date", "known_from")).drop("fetched_at")
+    # One window over the whole series: a window for each bar would cost far more than the bar itself.
+    by_bar = Window.partitionBy("ticker").orderBy("trade_date", "known_from")
+    same_bar = F.lead("trade_date").over(by_bar).eqNullSafe(F.col("trade_date"))
+    return newest.withColumn("known_until", F.when(same_bar, F.lead("known_from").over(by_bar)))
 
 
 def open_stretches(versions: DataFrame, last_day) -> DataFrame:
@@ -75,12 +77,13 @@ def signal_revision_audit(
         "ticker",
         *PANEL_VALUES,
         "_complete",
-        F.coalesce(F.lag("trade_date", WINDOW_ROWS - 1).over(by_date), F.min("trade_date").over(by_date)).alias("_warm_up"),
+        F.coalesce("_start", F.min("trade_date").over(by_date)).alias("_warm_up"),
         F.last(F.when(F.col("_complete"), F.struct(*PANEL_VALUES)), ignorenulls=True).over(so_far).alias("_before"),
     ).checkpoint()
 
     at_open = history.select("ticker", F.col("trade_date").alias("open_from"), "_warm_up", "_before")
-    stretches = open_stretches(versions, today).join(at_open, ["ticker", "open_from"]).checkpoint()
+    stretches = open_stretches(versions, today).join(at_open, ["ticker", "open_from"])
+    stretches = stretches.withColumn("series", F.monotonically_increasing_id()).checkpoint()
     # The months in the join key keep each stretch from meeting the whole history of its ticker.
     month = F.explode(F.sequence(F.trunc("_warm_up", "month"), "last_day", F.expr("INTERVAL 1 MONTH")))
     known = (
@@ -88,14 +91,13 @@ def signal_revision_audit(
         .join(versions.withColumn("_month", F.trunc("trade_date", "month")), ["ticker", "_month"])
         .filter(F.col("trade_date").between(F.col("_warm_up"), F.col("last_day")) & (F.col("known_from") <= F.col("last_day")))
         .filter(F.col("known_until").isNull() | (F.col("known_until") > F.col("last_day")))
-        .withColumn("series", F.struct("ticker", "last_day"))
     )
     redone = indicator_history(known, key="series").filter(F.col("_complete") & (F.col("trade_date") >= F.col("open_from")))
-    final = stretches.filter("_before IS NOT NULL").withColumn("series", F.struct("ticker", "last_day"))
-    span = ("series", "first_day", "last_day")
+    final = stretches.filter("_before IS NOT NULL")
+    span = ("series", "ticker", "first_day", "last_day")
     complete = redone.select(*span, *PANEL_VALUES).unionByName(final.select(*span, "_before.*"))
     published = newest_on_each_day(complete, "series", F.col("first_day"), F.col("last_day"), raw_bars, months).select(
-        "as_of", "series.ticker", F.col("trade_date").alias("known_date"), signal_status("rsi", "pct_b").alias("known_status")
+        "as_of", "ticker", F.col("trade_date").alias("known_date"), signal_status("rsi", "pct_b").alias("known_status")
     )
 
     touched = stretches.select("ticker", F.explode(F.sequence("first_day", "last_day")).alias("as_of"))

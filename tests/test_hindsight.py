@@ -10,10 +10,13 @@ from sectorscope import catalog as C
 from sectorscope.operators import comovement
 from sectorscope.operators.backtest import signal_backtest
 from sectorscope.operators.baskets import sector_basket_snapshot, sector_baskets
-from sectorscope.operators.replay import panel_replay
+from sectorscope.operators.bars import current_bars, latest_versions
+from sectorscope.operators.indicators import technical_indicators
+from sectorscope.operators.replay import indicator_history, panel_bars, panel_replay
 from sectorscope.operators.revisions import signal_revision_audit
 from sectorscope.operators.snapshot import daily_snapshot
 from sectorscope.operators.report import classify_signals, latest_per_series
+from sectorscope.plans.daily_snapshot import complete_flag
 from sectorscope.plans.sector_baskets import run_sector_baskets
 from sectorscope.sources.snapshot_json import read_snapshot_json
 from tests.helpers import bars_df, instruments_df, sectors_df, series_rows
@@ -60,6 +63,21 @@ def test_audit_equals_the_job_on_what_had_landed(spark):
             assert got.get((day, code)) == (None if old[1] == new[1] else (*old, *new)), (day, code)
 
 
+def test_panel_history_knows_complete_rows_without_every_moving_average(spark):
+    rows = series_rows("A.T", wave(400)) + series_rows("B.T", [50.0] * 100)
+    # Made-up gaps: a bar without a close, one without a volume and one without an opening price.
+    rows[100] = (*rows[100][:5], float("nan"), *rows[100][6:])
+    rows[200] = (*rows[200][:6], -1, *rows[200][7:])
+    rows[300] = (*rows[300][:2], None, *rows[300][3:])
+    raw = bars_df(spark, rows)
+    history = indicator_history(latest_versions(panel_bars(raw))).select("ticker", "trade_date", "rsi", "pct_b", "_complete")
+    full = technical_indicators(current_bars(raw), key="ticker").filter(complete_flag()).select("ticker", "trade_date").collect()
+    got = {tuple(r) for r in history.filter("_complete").select("ticker", "trade_date").collect()}
+    assert got == {tuple(r) for r in full} and 200 < len(got) < 326
+    # No frame of 75 rows is gone through for each row.
+    assert "RowFrame, -74, currentrow" not in history._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_backtest_of_a_rise_and_a_flat_market(spark):
     days = series_rows("X", [0.0] * 12)
     # Made-up indicators: A doubles over five rows from an overheated day on, B stands still.
